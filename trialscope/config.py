@@ -49,6 +49,18 @@ SEGMENT_CONVERTED_ONLY = "Converted without Activation"
 SEGMENT_NEITHER = "Not Activated, Not Converted"
 SEGMENTS = (SEGMENT_BOTH, SEGMENT_ACTIVATED_ONLY, SEGMENT_CONVERTED_ONLY, SEGMENT_NEITHER)
 
+# Layout of the supplementary (non-goal) count columns in the goals mart. The goal specs
+# table has no ordering column, so the mart's declared layout fixes it; counts not listed
+# here follow in name order.
+SUPPLEMENTARY_COUNT_ORDER = (
+    "punch_outs",
+    "timesheets_approved",
+    "payroll_exports",
+    "absence_requests",
+    "templates_applied",
+    "shift_assignments_changed",
+)
+
 
 @dataclass(frozen=True)
 class CountSpec:
@@ -180,7 +192,6 @@ def load_spec(goal_specs: DataFrame, module_rules: DataFrame | None = None,
             min_count=None if r["min_count"] is None else int(r["min_count"]),
             bottleneck_label=r["bottleneck_label"],
         )
-        # Table order is the order of the count columns in the goals mart.
         for r in _rows(goal_specs)
     )
     rules: tuple[ModuleRule, ...] = ()
@@ -200,4 +211,13 @@ def load_spec(goal_specs: DataFrame, module_rules: DataFrame | None = None,
             )
             for r in _rows(engagement_tiers.orderBy("sort_key"))
         )
-    return TrialSpec(counts=counts, rules=rules, tiers=tiers)
+    return TrialSpec(counts=tuple(sorted(counts, key=_count_position)), rules=rules, tiers=tiers)
+
+
+def _count_position(c: CountSpec):
+    """Goal counts in goal order, then supplementary counts in the declared layout."""
+    if c.is_goal:
+        return (0, c.goal_id, "")
+    if c.count_column in SUPPLEMENTARY_COUNT_ORDER:
+        return (1, SUPPLEMENTARY_COUNT_ORDER.index(c.count_column), "")
+    return (2, 0, c.count_column)
