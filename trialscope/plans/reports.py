@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.operators import checks, drivers, metrics
+from trialscope.operators import checks, drivers, forest, metrics, rollups
 from trialscope.plans.base import TrialData
+from trialscope.sources.storage import cut_lineage
 
 # --- audits and checks -----------------------------------------------------------------
 
@@ -310,3 +311,29 @@ def top_depth_activities(spark: SparkSession, data_dir: str, k: int = 12) -> Dat
         "activity_name",
         ["activity_name", "n_orgs_using", "median_events", "mean_events", "p90_events"],
     )
+
+
+# --- balanced random forest ------------------------------------------------------------
+
+
+def _forest_inputs(spark: SparkSession, data_dir: str):
+    d = TrialData(spark, data_dir)
+    activities = rollups.activity_names(d.clean)
+    return forest.feature_table(d.rollup, d.orgs, activities), activities
+
+
+def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each activity in a class-balanced forest predicting conversion."""
+    features, activities = _forest_inputs(spark, data_dir)
+    return forest.forest_importance(cut_lineage(features), activities)
+
+
+def forest_cv_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Stratified k-fold cross-validated ROC AUC of the balanced forest."""
+    features, _ = _forest_inputs(spark, data_dir)
+    return forest.forest_cv_auc(features, k)
+
+
+def top_forest_features(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """The k activities with the highest forest importance."""
+    return metrics.ranked(forest_importance(spark, data_dir), "importance", k, "feature", ["feature", "importance"])
