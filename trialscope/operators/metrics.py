@@ -19,7 +19,9 @@ from trialscope.functions.binning import equal_width_bins, unit_bins
 from trialscope.functions.stats import lift, rate, safe_div
 from trialscope.functions.time import month_text
 
-CONVERTED = F.col("converted") == F.lit(True)
+
+def _is_converted():
+    return F.col("converted") == F.lit(True)
 
 
 def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _org_outcomes(orgs: DataFrame) -> DataFrame:
-    return orgs.select(ORG, F.coalesce(CONVERTED, F.lit(False)).alias("_conv"))
+    return orgs.select(ORG, F.coalesce(_is_converted(), F.lit(False)).alias("_conv"))
 
 
 # --- conversion ------------------------------------------------------------------------
@@ -37,7 +39,7 @@ def _org_outcomes(orgs: DataFrame) -> DataFrame:
 def conversion_rate(orgs: DataFrame) -> DataFrame:
     return orgs.agg(
         F.count(F.lit(1)).alias("n_orgs"),
-        F.count_if(CONVERTED).alias("n_converted"),
+        F.count_if(_is_converted()).alias("n_converted"),
     ).select(
         "n_orgs",
         "n_converted",
@@ -50,7 +52,7 @@ def cohort_conversion(orgs: DataFrame) -> DataFrame:
     return (
         orgs.where(F.col("trial_start").isNotNull())
         .groupBy(month_text(F.col("trial_start")).alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_orgs"), F.count_if(CONVERTED).alias("n_conv"))
+        .agg(F.count(F.lit(1)).alias("n_orgs"), F.count_if(_is_converted()).alias("n_conv"))
         .select("month", "n_orgs", "n_conv", safe_div(F.col("n_conv"), F.col("n_orgs")).alias("conv_rate"))
     )
 
@@ -59,7 +61,7 @@ def activation_kpis(activation: DataFrame, orgs: DataFrame) -> DataFrame:
     joined = activation.select(ORG, "converted", "trial_activated").join(
         orgs.select(ORG, "whole_days_to_convert"), ORG, "left"
     )
-    conv = F.coalesce(CONVERTED, F.lit(False)).cast("int")
+    conv = F.coalesce(_is_converted(), F.lit(False)).cast("int")
     act = F.col("trial_activated")
     return joined.agg(
         F.count(F.lit(1)).alias("n_orgs"),
@@ -68,7 +70,7 @@ def activation_kpis(activation: DataFrame, orgs: DataFrame) -> DataFrame:
         F.avg(act.cast("int")).alias("activation_rate"),
         F.avg(F.when(act, conv)).alias("conv_rate_activated"),
         F.avg(F.when(~act, conv)).alias("conv_rate_not_activated"),
-        F.percentile(F.when(CONVERTED, F.col("whole_days_to_convert")), F.lit(0.5)).alias("median_days_to_convert"),
+        F.percentile(F.when(_is_converted(), F.col("whole_days_to_convert")), F.lit(0.5)).alias("median_days_to_convert"),
     )
 
 
@@ -98,16 +100,16 @@ def goals_completed_distribution(goals: DataFrame) -> DataFrame:
 
 def goals_completed_by_outcome(goals: DataFrame) -> DataFrame:
     return goals.groupBy("goals_completed_count").agg(
-        F.count_if(CONVERTED).alias("n_converted"),
-        F.count_if(~F.coalesce(CONVERTED, F.lit(False))).alias("n_not_converted"),
+        F.count_if(_is_converted()).alias("n_converted"),
+        F.count_if(~F.coalesce(_is_converted(), F.lit(False))).alias("n_not_converted"),
     )
 
 
 def conversion_by_goals_completed(goals: DataFrame) -> DataFrame:
     per = goals.groupBy("goals_completed_count").agg(
-        F.count(F.lit(1)).alias("n"), rate(CONVERTED).alias("conv_rate")
+        F.count(F.lit(1)).alias("n"), rate(_is_converted()).alias("conv_rate")
     )
-    base = goals.agg(rate(CONVERTED).alias("_base"))
+    base = goals.agg(rate(_is_converted()).alias("_base"))
     return _with_totals(per, base).select(
         "goals_completed_count", "n", "conv_rate", (F.col("conv_rate") < F.col("_base")).alias("below_baseline")
     )
@@ -201,9 +203,9 @@ def cohort_activation_funnel(activation: DataFrame, spec: TrialSpec) -> DataFram
 
 def conversion_by_funnel_stage(activation: DataFrame) -> DataFrame:
     per = activation.groupBy("sequential_funnel_stage").agg(
-        F.count(F.lit(1)).alias("n"), rate(CONVERTED).alias("conv_rate")
+        F.count(F.lit(1)).alias("n"), rate(_is_converted()).alias("conv_rate")
     )
-    base = activation.agg(rate(CONVERTED).alias("_base"))
+    base = activation.agg(rate(_is_converted()).alias("_base"))
     return _with_totals(per, base).select(
         "sequential_funnel_stage", "n", "conv_rate", safe_div(F.col("conv_rate"), F.col("_base")).alias("lift_vs_baseline")
     )
@@ -245,7 +247,7 @@ def segment_engagement_profile(activation: DataFrame) -> DataFrame:
 
 def conversion_by_tier(activation: DataFrame) -> DataFrame:
     return activation.groupBy("engagement_tier").agg(
-        F.count(F.lit(1)).alias("n_orgs"), F.count_if(CONVERTED).alias("n_converted")
+        F.count(F.lit(1)).alias("n_orgs"), F.count_if(_is_converted()).alias("n_converted")
     ).select("engagement_tier", "n_orgs", "n_converted", safe_div(F.col("n_converted"), F.col("n_orgs")).alias("conv_rate"))
 
 
@@ -272,7 +274,7 @@ def module_adoption(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec) -> Data
     per = users.groupBy("module").agg(
         F.count(F.lit(1)).alias("n_orgs_using"), F.count_if(F.col("_conv")).alias("_conv_users")
     )
-    total = orgs.agg(F.count(F.lit(1)).alias("_n"), F.count_if(CONVERTED).alias("_n_conv"))
+    total = orgs.agg(F.count(F.lit(1)).alias("_n"), F.count_if(_is_converted()).alias("_n_conv"))
     out = _with_totals(per, total)
     conv_used = safe_div(F.col("_conv_users"), F.col("n_orgs_using"))
     conv_not = F.coalesce(
@@ -290,7 +292,7 @@ def module_adoption(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec) -> Data
 
 def module_adoption_by_cohort(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec) -> DataFrame:
     cohort_orgs = orgs.where(F.col("trial_start").isNotNull()).select(
-        ORG, month_text(F.col("trial_start")).alias("month"), F.coalesce(CONVERTED, F.lit(False)).alias("_conv")
+        ORG, month_text(F.col("trial_start")).alias("month"), F.coalesce(_is_converted(), F.lit(False)).alias("_conv")
     )
     users = _module_users(rollup, spec)
     modules = users.select("module").distinct()
@@ -348,7 +350,7 @@ def conversion_by_activity(rollup: DataFrame, orgs: DataFrame, min_orgs: int = 1
         .agg(F.count(F.lit(1)).alias("n_orgs"), F.avg(F.col("_conv").cast("int")).alias("conv_rate"))
         .where(F.col("n_orgs") >= F.lit(min_orgs))
     )
-    base = orgs.agg(rate(CONVERTED).alias("_base"))
+    base = orgs.agg(rate(_is_converted()).alias("_base"))
     return _with_totals(per, base).select(
         ACTIVITY, "n_orgs", "conv_rate", (F.col("conv_rate") > F.col("_base")).alias("above_baseline")
     )
@@ -356,11 +358,11 @@ def conversion_by_activity(rollup: DataFrame, orgs: DataFrame, min_orgs: int = 1
 
 def early_activity_conversion(counts: DataFrame) -> DataFrame:
     orgs = counts.groupBy(ORG).agg(F.min("converted").alias("converted"))
-    total = orgs.agg(F.count(F.lit(1)).alias("_n"), F.count_if(CONVERTED).alias("_n_conv"))
+    total = orgs.agg(F.count(F.lit(1)).alias("_n"), F.count_if(_is_converted()).alias("_n_conv"))
     per = (
         counts.where(F.col(ACTIVITY).isNotNull() & (F.col("events_first_7_days") > 0))
         .groupBy(ACTIVITY)
-        .agg(F.count(F.lit(1)).alias("n_early"), F.count_if(CONVERTED).alias("_conv_early"))
+        .agg(F.count(F.lit(1)).alias("n_early"), F.count_if(_is_converted()).alias("_conv_early"))
     )
     out = _with_totals(per, total)
     conv_early = safe_div(F.col("_conv_early"), F.col("n_early"))
@@ -408,7 +410,7 @@ def approx_engagement_depth(counts: DataFrame, min_orgs: int = 5, accuracy: int
 
 
 def _converters(orgs: DataFrame) -> DataFrame:
-    return orgs.where(CONVERTED & F.col("whole_days_to_convert").isNotNull())
+    return orgs.where(_is_converted() & F.col("whole_days_to_convert").isNotNull())
 
 
 def time_to_convert_stats(orgs: DataFrame) -> DataFrame:
@@ -427,7 +429,7 @@ def time_to_convert_stats(orgs: DataFrame) -> DataFrame:
 
 def time_to_convert_by_activation(activation: DataFrame, orgs: DataFrame) -> DataFrame:
     v = F.col("whole_days_to_convert")
-    rows = activation.where(CONVERTED).select(ORG, "trial_activated").join(
+    rows = activation.where(_is_converted()).select(ORG, "trial_activated").join(
         orgs.where(v.isNotNull()).select(ORG, v), ORG
     )
     return rows.groupBy("trial_activated").agg(
@@ -482,7 +484,7 @@ def daily_checkpoints(daily: DataFrame, days: Sequence[int] = (0, 1, 3, 7, 14, 2
     spark = daily.sparkSession
     spine = spark.createDataFrame([(int(d),) for d in days], "day int")
     picked = daily.where(F.col("trial_day_int").isin([int(d) for d in days])).groupBy("trial_day_int").agg(
-        F.max(F.when(CONVERTED, F.col("events_per_org"))).alias("c"),
+        F.max(F.when(_is_converted(), F.col("events_per_org"))).alias("c"),
         F.max(F.when(F.col("converted") == F.lit(False), F.col("events_per_org"))).alias("nc"),
     )
     return spine.join(F.broadcast(picked), spine.day == picked.trial_day_int, "left").select(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS, TrialSpec
 from trialscope.operators import checks, cleaning, marts, rollups
-from trialscope.sources.storage import job_dir, run_dir, write_csv, write_parquet
+from trialscope.sources.storage import CSV_OPTIONS, job_dir, run_dir, write_csv, write_parquet
 from trialscope.sources.tables import read_raw_events, read_spec
 
 ORG_SUMMARY_TYPES = {
@@ -274,15 +274,9 @@ def is_activity_column(name: str) -> bool:
 
 def read_feature_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported matrix with types derived from its header row."""
-    header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
-    return (
-        spark.read.schema(feature_matrix_schema(header))
-        .option("header", True)
-        .option("multiLine", True)
-        .option("enforceSchema", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", True)
+    header = reader.csv(path).columns
+    return reader.schema(feature_matrix_schema(header)).option("enforceSchema", True).csv(path)
 
 
 def feature_matrix_long(matrix: DataFrame) -> DataFrame:

@@ -43,15 +43,20 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# CSV settings shared by writer and reader so a round trip is lossless: quotes are escaped
+# by doubling, surrounding spaces are kept, zone-less times carry microseconds.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``: header row, microsecond zone-less timestamps."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("escape", '"')
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
