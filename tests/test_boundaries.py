@@ -30,6 +30,12 @@ def test_time_texts_parse_strictly(spark):
         ("", None),
         ("2025-02-03 24:00:00", None),
         ("2025-02-03 04:05:06.1234567", None),
+        ("2025-02-03 04:05:06.", None),
+        ("2025-02-03 04:05:06Z", None),
+        ("+025-02-03 04:05:06", None),
+        ("2025-02-03 1a:05:06", None),
+        ("1970-01-01T00:00:00Z?", None),
+        ("\t2025-02-03 04:05:06\n", dt.datetime(2025, 2, 3, 4, 5, 6)),
         (None, None),
     ]
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string")

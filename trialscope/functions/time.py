@@ -13,17 +13,36 @@ from pyspark.sql import functions as F
 # in place of the space, and names a real calendar date and time.
 VALID_TIME_TEXT = r"^\s*(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)\s*$"
 
+# White space trimmed from both ends of a time text before it is checked.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 MICROS_PER_DAY = 86_400_000_000.0
 
 
 def parse_time_text(text: Column) -> Column:
     """Parse an exported time text into ``timestamp_ntz``; anything not valid becomes null.
 
-    The shape is checked with a regular expression first because a bare cast is lenient
-    (it accepts ``2025-1-7``); the cast then rejects impossible dates such as Feb 30.
+    A bare cast is lenient (it accepts ``2025-1-7`` or a trailing zone), so the shape is
+    checked first with cheap fixed-position tests: the length allows only 19 characters or
+    a 1-6 digit fraction, and the separators sit at their places, which pins every field
+    to its width. The strict cast then rejects non-digits and impossible dates (Feb 30).
     """
-    core = F.regexp_extract(text, VALID_TIME_TEXT, 1)
-    return F.when(text.rlike(VALID_TIME_TEXT), core.try_cast("timestamp_ntz"))
+    t = F.trim(text, F.lit(WHITE_SPACE))
+    n = F.length(t)
+
+    def at(pos: int) -> Column:
+        return F.substring(t, pos, 1)
+
+    shaped = (
+        ((n == 19) | (n.between(21, 26) & (at(20) == ".")))
+        & at(1).between("0", "9")
+        & (at(5) == "-")
+        & (at(8) == "-")
+        & at(11).isin(" ", "T")
+        & (at(14) == ":")
+        & (at(17) == ":")
+    )
+    return F.when(shaped, t.try_cast("timestamp_ntz"))
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
