@@ -1,33 +1,48 @@
 """Shared rollups of clean events: organisation x activity, organisation, and the wide matrix.
 
 Everything per organisation is derived from one partial aggregation of clean events at
-the organisation x activity grain. That aggregation combines map-side, so an organisation
-holding a third of all events costs one small row per activity per task, not one hot
-reducer. Organisation facts (outcome and trial dates) are picked with an associative
-``min`` over (event time, value) structs, so the pick can be combined map-side too and
-repeated at the organisation grain without revisiting events.
+the organisation x activity grain. Its buffers are fixed-width (counts, minima, maxima),
+so it runs as a hash aggregate combined map-side: an organisation holding a third of all
+events costs one small row per activity per task, not one overloaded reducer.
+
+Organisation facts (outcome and trial dates) come from a second hash aggregate over the
+distinct fact combinations of each organisation with their earliest event time. Facts
+rarely change within an organisation, so after the map-side combine this is a handful of
+rows per organisation, and the final pick (earliest non-null value) runs over those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.config import ACTIVITY, ORG, ORG_FACTS, TrialSpec
 from trialscope.functions.time import days_between, whole_days_between
 
 
-def _fact_pick(col: str):
-    """Earliest non-null value: by event time with nulls last, then by the value itself."""
-    ts = F.col("event_ts")
-    return F.min(F.when(F.col(col).isNotNull(), F.struct(ts.isNull().alias("k0"), ts.alias("k1"), F.col(col).alias("v"))))
+def org_facts(clean: DataFrame) -> DataFrame:
+    """Each organisation's outcome and trial dates.
+
+    Per fact column, the value of the organisation's earliest row where it is set, ordered
+    by event time with nulls last, then by the value itself.
+    """
+    combos = (
+        clean.where(F.col(ORG).isNotNull())
+        .groupBy(ORG, *ORG_FACTS)
+        .agg(F.min("event_ts").alias("_first"))
+    )
+    first = F.col("_first")
+    picks = [
+        F.min(F.when(F.col(c).isNotNull(), F.struct(first.isNull().alias("k0"), first.alias("k1"), F.col(c).alias("v")))).v.alias(c)
+        for c in ORG_FACTS
+    ]
+    return combos.groupBy(ORG).agg(*picks)
 
 
 def activity_rollup(clean: DataFrame) -> DataFrame:
     """Per non-null organisation and activity (a null activity is its own group).
 
-    Columns: event counts, first/last use, early-window counts, events within the trial, and
-    one ``_pick_<fact>`` struct per organisation fact for the organisation-level pick.
+    Columns: event counts, first/last use, early-window counts and events within the trial.
     """
     d = F.col("days_into_trial")
     return (
@@ -40,45 +55,39 @@ def activity_rollup(clean: DataFrame) -> DataFrame:
             F.count_if(d.between(0.0, 7.0)).alias("events_first_7_days"),
             F.count_if(d.between(0.0, 14.0)).alias("events_first_14_days"),
             F.count_if(F.col("event_within_trial")).alias("events_within_trial"),
-            *[_fact_pick(c).alias(f"_pick_{c}") for c in ORG_FACTS],
         )
     )
 
 
-def org_summary(rollup: DataFrame) -> DataFrame:
+def org_summary(rollup: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per organisation: outcome, trial dates, volume, breadth and durations."""
     org = rollup.groupBy(ORG).agg(
-        *[F.min(f"_pick_{c}").alias(f"_pick_{c}") for c in ORG_FACTS],
         F.sum("event_count").alias("total_events"),
         F.count(ACTIVITY).alias("unique_acts"),
         F.min("first_event_ts").alias("first_event_ts"),
         F.max("last_event_ts").alias("last_event_ts"),
-    )
+    ).join(facts, ORG)
     return org.select(
         ORG,
-        F.col("_pick_converted.v").alias("converted"),
-        F.col("_pick_trial_start.v").alias("trial_start"),
-        F.col("_pick_trial_end.v").alias("trial_end"),
-        F.col("_pick_converted_at.v").alias("converted_at"),
+        "converted",
+        "trial_start",
+        "trial_end",
+        "converted_at",
         F.col("total_events").cast("bigint").alias("total_events"),
         F.col("unique_acts").cast("bigint").alias("unique_acts"),
         "first_event_ts",
         "last_event_ts",
-        whole_days_between(F.col("_pick_trial_start.v"), F.col("_pick_converted_at.v")).alias("whole_days_to_convert"),
+        whole_days_between(F.col("trial_start"), F.col("converted_at")).alias("whole_days_to_convert"),
         whole_days_between(F.col("first_event_ts"), F.col("last_event_ts")).alias("trial_active_days"),
     )
 
 
-def org_activity_counts(rollup: DataFrame, spec: TrialSpec) -> DataFrame:
+def org_activity_counts(rollup: DataFrame, facts: DataFrame, spec: TrialSpec) -> DataFrame:
     """The 14-column intermediate model, one row per organisation and activity.
 
-    The organisation's facts are attached with a window partitioned by organisation over
-    the rollup (a few rows per organisation), avoiding a join back to events.
+    Both sides are organisation-grain aggregates; the join never touches events.
     """
-    per_org = Window.partitionBy(ORG)
-    picked = rollup.select(
-        "*", *[F.min(f"_pick_{c}").over(per_org).v.alias(c) for c in ORG_FACTS]
-    )
+    picked = rollup.join(facts, ORG)
     days_to_convert = F.when(
         F.col("converted") & F.col("converted_at").isNotNull() & F.col("trial_start").isNotNull(),
         days_between(F.col("trial_start"), F.col("converted_at")),
@@ -124,9 +133,9 @@ def activity_pivot(rollup: DataFrame, activities: list[str]) -> DataFrame:
     )
 
 
-def org_feature_matrix(rollup: DataFrame, spec: TrialSpec, activities: list[str]) -> DataFrame:
+def org_feature_matrix(rollup: DataFrame, facts: DataFrame, spec: TrialSpec, activities: list[str]) -> DataFrame:
     """Organisation summary + one count per activity + tier, goal flags and activation."""
-    orgs = org_summary(rollup)
+    orgs = org_summary(rollup, facts)
     pivot = activity_pivot(rollup, activities)
     joined = orgs.join(pivot, ORG, "left")
     flags = []

@@ -21,13 +21,14 @@ from trialscope.sources.storage import job_dir, write_parquet
 def _materialise(d: TrialData, out: str) -> TrialData:
     """Store clean events, rollup, summary and marts once; return a view over the copies."""
     spark = d.spark
-    layers = {"clean": d.clean, "rollup": d.rollup}
+    layers = {"clean": d.clean, "rollup": d.rollup, "facts": d.facts}
     for name, df in layers.items():
         write_parquet(df, os.path.join(out, "layers", name))
     clean = spark.read.parquet(os.path.join(out, "layers", "clean"))
     rollup = spark.read.parquet(os.path.join(out, "layers", "rollup"))
+    facts = spark.read.parquet(os.path.join(out, "layers", "facts"))
     stored = TrialData(spark, d.data_dir, spec=d.spec, as_of=d.as_of)
-    stored.__dict__.update(clean=clean, rollup=rollup)
+    stored.__dict__.update(clean=clean, rollup=rollup, facts=facts)
     for name in ("orgs", "counts"):
         write_parquet(getattr(stored, name), os.path.join(out, "layers", name))
     stored.__dict__.update(

@@ -51,13 +51,17 @@ class TrialData:
     def rollup(self) -> DataFrame:
         return rollups.activity_rollup(self.clean)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        return rollups.org_facts(self.clean)
+
     @cached_property
     def orgs(self) -> DataFrame:
-        return rollups.org_summary(self.rollup)
+        return rollups.org_summary(self.rollup, self.facts)
 
     @cached_property
     def counts(self) -> DataFrame:
-        return rollups.org_activity_counts(self.rollup, self.spec)
+        return rollups.org_activity_counts(self.rollup, self.facts, self.spec)
 
     @cached_property
     def goals(self) -> DataFrame:

@@ -148,7 +148,7 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, spec: TrialSpec, out_dir:
     cleaning.stage_events(clean, spec).createOrReplaceTempView("stg_events")
 
     counts_path = os.path.join(staging, "int_org_activity_counts")
-    write_parquet(rollups.org_activity_counts(rollups.activity_rollup(clean), spec), counts_path)
+    write_parquet(rollups.org_activity_counts(rollups.activity_rollup(clean), rollups.org_facts(clean), spec), counts_path)
     counts = spark.read.parquet(counts_path)
 
     scratch = run_dir(spark, "refresh_trial_marts")
@@ -189,7 +189,7 @@ def refresh_trial_marts(spark: SparkSession, data_dir: str, out_dir: str | None
 def _model_layers(spark: SparkSession, data_dir: str, as_of=None):
     spec = read_spec(spark, data_dir)
     clean = cleaning.clean_events(read_raw_events(spark, data_dir))
-    counts = rollups.org_activity_counts(rollups.activity_rollup(clean), spec)
+    counts = rollups.org_activity_counts(rollups.activity_rollup(clean), rollups.org_facts(clean), spec)
     return spec, clean, counts
 
 
@@ -227,7 +227,7 @@ def mart_trial_activation(spark: SparkSession, data_dir: str, out_dir: str | Non
 def org_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per organisation: outcome, trial dates, volume, breadth and durations."""
     clean = cleaning.clean_events(read_raw_events(spark, data_dir))
-    return rollups.org_summary(rollups.activity_rollup(clean))
+    return rollups.org_summary(rollups.activity_rollup(clean), rollups.org_facts(clean))
 
 
 # --- feature matrix --------------------------------------------------------------------
@@ -237,7 +237,7 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = read_spec(spark, data_dir, rules=False)
     clean = cleaning.clean_events(read_raw_events(spark, data_dir))
     rollup = rollups.activity_rollup(clean)
-    return rollups.org_feature_matrix(rollup, spec, rollups.activity_names(clean))
+    return rollups.org_feature_matrix(rollup, rollups.org_facts(clean), spec, rollups.activity_names(clean))
 
 
 def org_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -99,8 +99,8 @@ class BucketedTrialState:
         clean = cut_lineage(cleaning.add_trial_context(merged).withColumn("_batch", F.lit(batch_id)))
         self._write(clean, "clean")
 
-        rollup = rollups.activity_rollup(clean.drop("_batch", "bucket"))
-        counts = rollups.org_activity_counts(rollup, self.spec)
+        events = clean.drop("_batch", "bucket")
+        counts = rollups.org_activity_counts(rollups.activity_rollup(events), rollups.org_facts(events), self.spec)
         with_bucket = lambda df: df.withColumn("bucket", bucket_of(F.col(ORG), self.buckets)).withColumn("_batch", F.lit(batch_id))
         self._write(with_bucket(counts), "counts")
 
