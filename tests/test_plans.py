@@ -24,7 +24,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<organization_id:string>" in plan
 
 
-def test_windows_are_partitioned(spark, small_dir):
+def test_event_rollup_is_hash_aggregated_and_distributed(spark, small_dir):
     d = TrialData(spark, small_dir)
-    plan = d.counts._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in plan and "SinglePartition" not in plan
+    for df in (d.rollup, d.counts, d.orgs):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+    assert "SortAggregate" not in _plan(d.rollup)

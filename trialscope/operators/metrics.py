@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialscope.config import ACTIVITY, FUNNEL_STAGE_LABELS, ORG, TrialSpec
 from trialscope.functions.binning import equal_width_bins, unit_bins
 from trialscope.functions.stats import lift, rate, safe_div
-from trialscope.functions.time import month_text
+from trialscope.functions.time import days_between, month_text
 
 
 def _is_converted():
@@ -562,3 +562,26 @@ def ranked(df: DataFrame, by: str, k: int, tiebreak: str, keep: Sequence[str]) -
     order = [F.col(by).desc_nulls_last(), F.col(tiebreak).asc()]
     top = df.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *keep)
+
+
+def activation_by_trial_length(activation: DataFrame) -> DataFrame:
+    """Activation, funnel depth and conversion per trial length in whole days.
+
+    Trials last 30 days for most organisations but 14 or 44 for some; a longer trial
+    gives more time to meet the goals, which this makes visible before comparing cohorts.
+    """
+    length = F.floor(days_between(F.col("trial_start"), F.col("trial_end"))).cast("int")
+    per = activation.groupBy(length.alias("trial_length_days")).agg(
+        F.count(F.lit(1)).alias("n_orgs"),
+        F.count_if(F.col("trial_activated")).alias("n_activated"),
+        F.avg(F.col("sequential_funnel_stage")).alias("mean_funnel_stage"),
+        rate(_is_converted()).alias("conv_rate"),
+    )
+    return per.select(
+        "trial_length_days",
+        "n_orgs",
+        "n_activated",
+        safe_div(F.col("n_activated"), F.col("n_orgs")).alias("activation_rate"),
+        "mean_funnel_stage",
+        "conv_rate",
+    )

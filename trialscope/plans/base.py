@@ -1,8 +1,9 @@
 """The layered model of one data folder, built lazily and shared within a query.
 
-Each property is a DataFrame defined once; a query that needs, say, both the organisation
-summary and the organisation x activity model reuses the same rollup, so Spark plans one
-aggregation of events and reuses its exchange.
+Each property is a DataFrame defined once. The clean events are stored once per query in
+the shared checkpoint folder: the rollup, the organisation facts and the day counts each
+read them with different filters, which would otherwise repeat the parse and the
+de-duplication shuffle per branch. The stored copy also bounds what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialscope.config import TrialSpec
 from trialscope.operators import cleaning, marts, rollups
+from trialscope.sources.storage import cut_lineage
 from trialscope.sources.tables import read_raw_events, read_spec
 
 
@@ -41,7 +43,7 @@ class TrialData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_events(self.raw)
+        return cut_lineage(cleaning.clean_events(self.raw))
 
     @cached_property
     def stg(self) -> DataFrame:

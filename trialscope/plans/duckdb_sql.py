@@ -652,3 +652,13 @@ SELECT (row_number() OVER (ORDER BY median_events DESC NULLS LAST, activity_name
 FROM depth QUALIFY rank <= 12
 """
 )
+ACTIVATION_BY_TRIAL_LENGTH_SQL = _q(
+    f"""
+SELECT floor({_days('trial_start', 'trial_end')})::INTEGER AS trial_length_days, count(*) AS n_orgs,
+  count(*) FILTER (WHERE trial_activated) AS n_activated,
+  count(*) FILTER (WHERE trial_activated) / count(*) AS activation_rate,
+  avg(sequential_funnel_stage) AS mean_funnel_stage,
+  avg(coalesce(converted, false)::INTEGER) AS conv_rate
+FROM activation GROUP BY 1
+"""
+)

@@ -337,3 +337,8 @@ def forest_cv_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def top_forest_features(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """The k activities with the highest forest importance."""
     return metrics.ranked(forest_importance(spark, data_dir), "importance", k, "feature", ["feature", "importance"])
+
+
+def activation_by_trial_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation, funnel depth and conversion per trial length (14, 30, 44 days, ...)."""
+    return metrics.activation_by_trial_length(TrialData(spark, data_dir).activation)
