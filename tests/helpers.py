@@ -1,4 +1,7 @@
-"""Builders for small hand-made event tables used by the boundary and property tests."""
+"""Builders for small hand-made event tables used by the boundary and property tests.
+
+All organisations, activities and times here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS, TrialSpec
 from trialscope.operators import checks, cleaning, marts, rollups
-from trialscope.sources.storage import CSV_OPTIONS, job_dir, run_dir, write_csv, write_parquet
+from trialscope.sources.storage import CSV_OPTIONS, cut_lineage, job_dir, run_dir, write_csv, write_parquet
 from trialscope.sources.tables import read_raw_events, read_spec
 
 ORG_SUMMARY_TYPES = {
@@ -241,14 +241,19 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def org_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the wide per-organisation matrix as Parquet and CSV; returns the Parquet copy."""
+    """Write the wide per-organisation matrix as Parquet and CSV; returns the matrix.
+
+    Activity names that differ only in case are distinct columns, so the matrix is built
+    and written with case-sensitive resolution. The returned frame is the stored
+    checkpoint copy, which (unlike a Parquet read) does not match columns by name and so
+    stays usable in a case-insensitive session.
+    """
     out = job_dir(spark, "org_feature_matrix", out_dir)
     with case_sensitive(spark):
-        matrix = build_feature_matrix(spark, data_dir)
+        matrix = cut_lineage(build_feature_matrix(spark, data_dir))
         write_parquet(matrix, os.path.join(out, "parquet"))
-        written = spark.read.parquet(os.path.join(out, "parquet"))
-        write_csv(written, os.path.join(out, "csv"))
-    return written
+        write_csv(matrix, os.path.join(out, "csv"))
+    return matrix
 
 
 def feature_matrix_schema(header: list[str]) -> T.StructType:
