@@ -61,3 +61,23 @@ def test_cleaning_job_writes_parquet_csv_and_audits(spark, out_dir):
     assert (dup["n_rows"], dup["n_duplicates"]) == (3, 1)
     csv = spark.read.option("header", True).csv(os.path.join(out_dir, "csv"))
     assert csv.count() == 2
+
+
+def test_clean_and_raw_csv_round_trips(spark, out_dir):
+    import datetime as dt
+
+    from trialscope.sources.storage import write_csv
+    from trialscope.sources.tables import read_clean_events, read_raw_events, read_raw_events_csv
+
+    rows = [
+        event("o1", " spaced ", START + dt.timedelta(microseconds=7)),
+        event("o1", 'say "hi"', START + dt.timedelta(days=2)),
+        event("o2", None, "N/A"),
+        event(None, "X", START),
+    ]
+    folder = write_folder(spark, rows)
+    clean = jobs.clean_trial_events(spark, folder, out_dir)
+    assert _rows(read_clean_events(spark, os.path.join(out_dir, "csv"))) == _rows(clean)
+    raw = read_raw_events(spark, folder)
+    write_csv(raw, os.path.join(out_dir, "raw_csv"))
+    assert _rows(read_raw_events_csv(spark, os.path.join(out_dir, "raw_csv"))) == _rows(raw)

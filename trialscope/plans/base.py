@@ -22,12 +22,17 @@ class TrialData:
     """Raw export, clean events, staging, rollups and marts for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, spec: TrialSpec | None = None, as_of=None,
-                 raw: DataFrame | None = None):
+                 raw: DataFrame | None = None, clean: DataFrame | None = None):
+        """``raw`` replaces the export read from ``data_dir``; ``clean`` is an already
+        cleaned event table (for example the cleaning job's output), which skips parsing
+        and de-duplication altogether."""
         self.spark = spark
         self.data_dir = data_dir
         self._spec = spec
         self.as_of = as_of
         self._raw = raw
+        if clean is not None:
+            self.__dict__["clean"] = clean
 
     @cached_property
     def spec(self) -> TrialSpec:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trialscope.config import TrialSpec, load_spec
+from trialscope.sources.storage import CSV_OPTIONS
 
 RAW_EVENTS_SCHEMA = T.StructType(
     [
@@ -67,7 +68,7 @@ def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw export as CSV with a header (times as text; parsed by the cleaning step)."""
-    return spark.read.schema(RAW_EVENTS_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(RAW_EVENTS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
 
 
 def read_spec(spark: SparkSession, data_dir: str, *, rules: bool = True, tiers: bool = True) -> TrialSpec:
@@ -82,3 +83,24 @@ def read_spec(spark: SparkSession, data_dir: str, *, rules: bool = True, tiers:
         else None
     )
     return load_spec(goal_specs, module_rules, engagement_tiers)
+
+
+CLEAN_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("organization_id", T.StringType()),
+        T.StructField("activity_name", T.StringType()),
+        T.StructField("event_ts", T.TimestampNTZType()),
+        T.StructField("converted", T.BooleanType()),
+        T.StructField("converted_at", T.TimestampNTZType()),
+        T.StructField("trial_start", T.TimestampNTZType()),
+        T.StructField("trial_end", T.TimestampNTZType()),
+        T.StructField("days_into_trial", T.DoubleType()),
+        T.StructField("trial_length_days", T.IntegerType()),
+        T.StructField("event_within_trial", T.BooleanType()),
+    ]
+)
+
+
+def read_clean_events(spark: SparkSession, path: str) -> DataFrame:
+    """The exported clean event table (CSV with a header), with its ten columns typed."""
+    return spark.read.schema(CLEAN_EVENTS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
