@@ -585,3 +585,48 @@ def activation_by_trial_length(activation: DataFrame) -> DataFrame:
         "mean_funnel_stage",
         "conv_rate",
     )
+
+
+def goal_completion_by_cohort(activation: DataFrame, spec: TrialSpec) -> DataFrame:
+    """Share of each trial-start month's organisations meeting each goal, and all goals."""
+    names = list(spec.goal_flags) + ["all_goals"]
+    per = (
+        activation.where(F.col("trial_start").isNotNull())
+        .groupBy(month_text(F.col("trial_start")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_orgs"),
+            *[F.count_if(F.col(f)).alias(f) for f in spec.goal_flags],
+            F.count_if(spec.all_goals(lambda f: F.col(f))).alias("all_goals"),
+        )
+    )
+    rows = F.explode(F.array(*[F.struct(F.lit(g).alias("goal"), F.col(f"`{g}`").alias("n_met")) for g in names]))
+    return per.select("month", "n_orgs", rows.alias("r")).select(
+        "month", "r.goal", "n_orgs", "r.n_met", safe_div(F.col("r.n_met"), F.col("n_orgs")).alias("rate")
+    )
+
+
+def conversion_timing(orgs: DataFrame) -> DataFrame:
+    """When converters convert relative to their own trial end, per trial-start month.
+
+    Trials last 14, 30 or 44 days, so "after day 30" is not "after the trial"; this uses
+    each organisation's own trial end.
+    """
+    known = orgs.where(
+        _is_converted() & F.col("converted_at").isNotNull() & F.col("trial_start").isNotNull() & F.col("trial_end").isNotNull()
+    )
+    after = days_between(F.col("trial_end"), F.col("converted_at"))
+    return (
+        known.groupBy(month_text(F.col("trial_start")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_converters"),
+            F.count_if(after <= 0).alias("n_within_trial"),
+            F.percentile(F.when(after > 0, after), F.lit(0.5)).alias("median_days_after_trial_end"),
+        )
+        .select(
+            "month",
+            "n_converters",
+            "n_within_trial",
+            safe_div(F.col("n_within_trial"), F.col("n_converters")).alias("share_within_trial"),
+            "median_days_after_trial_end",
+        )
+    )

@@ -662,3 +662,26 @@ SELECT floor({_days('trial_start', 'trial_end')})::INTEGER AS trial_length_days,
 FROM activation GROUP BY 1
 """
 )
+GOAL_COMPLETION_BY_COHORT_SQL = _q(
+    f"""
+, per AS (
+  SELECT strftime(trial_start, '%Y-%m') AS month, count(*) AS n_orgs,
+    {", ".join(f"count(*) FILTER (WHERE {f}) AS {f}" for f in GOAL_FLAGS)},
+    count(*) FILTER (WHERE {_ALL}) AS all_goals
+  FROM activation WHERE trial_start IS NOT NULL GROUP BY 1
+)
+SELECT month, goal, n_orgs, n_met, n_met / n_orgs AS rate FROM (
+  UNPIVOT per ON {", ".join(GOAL_FLAGS)}, all_goals INTO NAME goal VALUE n_met)
+"""
+)
+CONVERSION_TIMING_SQL = _q(
+    f"""
+SELECT strftime(trial_start, '%Y-%m') AS month, count(*) AS n_converters,
+  count(*) FILTER (WHERE {_days('trial_end', 'converted_at')} <= 0) AS n_within_trial,
+  count(*) FILTER (WHERE {_days('trial_end', 'converted_at')} <= 0) / count(*) AS share_within_trial,
+  quantile_cont({_days('trial_end', 'converted_at')}, 0.5) FILTER (WHERE {_days('trial_end', 'converted_at')} > 0) AS median_days_after_trial_end
+FROM orgs
+WHERE converted AND converted_at IS NOT NULL AND trial_start IS NOT NULL AND trial_end IS NOT NULL
+GROUP BY 1
+"""
+)

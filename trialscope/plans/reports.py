@@ -342,3 +342,14 @@ def top_forest_features(spark: SparkSession, data_dir: str, k: int = 12) -> Data
 def activation_by_trial_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation, funnel depth and conversion per trial length (14, 30, 44 days, ...)."""
     return metrics.activation_by_trial_length(TrialData(spark, data_dir).activation)
+
+
+def goal_completion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal completion per trial-start month: is onboarding improving goal by goal?"""
+    d = TrialData(spark, data_dir)
+    return metrics.goal_completion_by_cohort(d.activation, d.spec)
+
+
+def conversion_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converters converting inside their own trial against after it, per trial-start month."""
+    return metrics.conversion_timing(TrialData(spark, data_dir).orgs)
