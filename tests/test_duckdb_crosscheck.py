@@ -22,6 +22,7 @@ LAYERS = {
     "org_activity_counts": (lambda s, d: TrialData(s, d).counts, sql.ORG_ACTIVITY_COUNTS_SQL),
     "mart_trial_goals": (lambda s, d: TrialData(s, d).goals, sql.MART_TRIAL_GOALS_SQL),
     "mart_trial_activation": (lambda s, d: TrialData(s, d).activation, sql.MART_TRIAL_ACTIVATION_SQL),
+    "reload_org_features": (jobs.reload_org_features, sql.RELOAD_ORG_FEATURES_SQL),
 }
 REPORTS = {
     name[:-4].lower(): (getattr(reports, name[:-4].lower()), getattr(sql, name))

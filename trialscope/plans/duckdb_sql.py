@@ -685,3 +685,9 @@ WHERE converted AND converted_at IS NOT NULL AND trial_start IS NOT NULL AND tri
 GROUP BY 1
 """
 )
+RELOAD_ORG_FEATURES_SQL = _q(
+    """
+SELECT organization_id, activity_name, count(*) AS event_count
+FROM keyed WHERE activity_name IS NOT NULL GROUP BY 1, 2
+"""
+)
