@@ -146,12 +146,6 @@ class TrialSpec:
             return F.array().cast("array<string>")
         return F.array_distinct(F.array_compact(F.array(*hits)))
 
-    def membership_labels(self) -> tuple[str, ...]:
-        seen: dict[str, None] = {}
-        for rule in self.rule_set("membership"):
-            seen.setdefault(rule.module_label, None)
-        return tuple(seen)
-
     def tier_of(self, n_activities: Column) -> Column:
         """Tier label whose range holds the count; counts outside every tier get the last tier."""
         ordered = sorted(self.tiers, key=lambda t: t.sort_key)
@@ -165,12 +159,6 @@ class TrialSpec:
             expr = F.when(cond, F.lit(tier.tier_label)).otherwise(expr)
         return expr
 
-    def tier_sort_key(self, tier_label: Column) -> Column:
-        expr = F.lit(None).cast("int")
-        for tier in self.tiers:
-            expr = F.when(tier_label == F.lit(tier.tier_label), F.lit(tier.sort_key)).otherwise(expr)
-        return expr
-
     def all_goals(self, flag_of=F.col) -> Column:
         return reduce(lambda x, y: x & y, [flag_of(f) for f in self.goal_flags])
 

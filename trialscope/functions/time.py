@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 # A time text is valid when, after trimming white space, it reads
 # ``yyyy-MM-dd HH:mm:ss`` with an optional 1-6 digit fraction, or the same with ``T``
 # in place of the space, and names a real calendar date and time.
-VALID_TIME_TEXT = r"^\s*(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)\s*$"
-
 # White space trimmed from both ends of a time text before it is checked.
 WHITE_SPACE = " \t\n\r\f\u000b"
 

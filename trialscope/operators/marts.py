@@ -26,7 +26,7 @@ from trialscope.functions.time import month_start
 GOAL_FACT_COLUMNS = ("trial_start", "trial_end", "converted", "converted_at", "days_to_convert")
 
 
-def as_of_column(as_of: dt.datetime | str | Column | None, counts: DataFrame | None = None) -> Column:
+def as_of_column(as_of: dt.datetime | str | Column | None) -> Column:
     """The run's as-of time as a ``timestamp`` column.
 
     ``None`` means the snapshot time of the data: the latest known event time. That keeps a

@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from trialscope.config import ORG, RAW_COLUMNS, TrialSpec
+from trialscope.functions.stats import safe_div
 from trialscope.operators import cleaning, marts, rollups
 from trialscope.operators.checks import KeyViolation
 from trialscope.sources.storage import cut_lineage
 
-TABLES = ("clean", "counts", "goals", "activation", "day_counts")
-
-
 def bucket_of(org: Column, buckets: int) -> Column:
     return F.pmod(F.hash(org), F.lit(buckets)).cast("int")
 
@@ -94,7 +92,6 @@ class BucketedTrialState:
             prior = old_clean.where(F.col("bucket").isin(touched)).select(*keep)
             merged = prior.unionByName(rows.select(*keep)).dropDuplicates(keep)
         else:
-            prior = None
             merged = rows.select(*keep)
         clean = cut_lineage(cleaning.add_trial_context(merged).withColumn("_batch", F.lit(batch_id)))
         self._write(clean, "clean")
@@ -105,7 +102,7 @@ class BucketedTrialState:
         self._write(with_bucket(counts), "counts")
 
         goals = marts.mart_trial_goals(counts, self.spec, as_of)
-        goals = self._keep_created_at(goals, rows, prior, touched)
+        goals = self._keep_created_at(goals, rows, touched)
         goals = cut_lineage(with_bucket(goals))
         self._verify(goals, "goals")
         self._write(goals, "goals")
@@ -118,7 +115,7 @@ class BucketedTrialState:
         self._write(day_counts.withColumn("_batch", F.lit(batch_id)), "day_counts")
         return touched
 
-    def _keep_created_at(self, goals: DataFrame, rows: DataFrame, prior: DataFrame | None, touched: list[int]) -> DataFrame:
+    def _keep_created_at(self, goals: DataFrame, rows: DataFrame, touched: list[int]) -> DataFrame:
         """Rows an organisation's batch did not change keep their earlier ``created_at``."""
         old = self.read("goals")
         if old is None:
@@ -147,8 +144,6 @@ class BucketedTrialState:
 
     def daily_engagement(self, max_day: int = 30) -> DataFrame:
         """Daily engagement from the maintained day counts and current organisation outcomes."""
-        from trialscope.functions.stats import safe_div
-
         orgs = self.table("goals").where(F.col("converted").isNotNull()).select(ORG, "converted")
         days = self.table("day_counts").where(F.col("trial_day_int") <= max_day)
         per = days.join(orgs, ORG).groupBy("converted", "trial_day_int").agg(F.sum("event_count").cast("bigint").alias("event_count"))
