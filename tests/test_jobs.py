@@ -81,3 +81,13 @@ def test_clean_and_raw_csv_round_trips(spark, out_dir):
     raw = read_raw_events(spark, folder)
     write_csv(raw, os.path.join(out_dir, "raw_csv"))
     assert _rows(read_raw_events_csv(spark, os.path.join(out_dir, "raw_csv"))) == _rows(raw)
+
+
+def test_analyses_write_sections_and_agree_with_reports(spark, small_dir, out_dir):
+    from trialscope.plans import analyses, reports
+
+    summary = {(r["section"], r["metric"]): r["value"] for r in analyses.product_metrics_report(spark, small_dir, out_dir).collect()}
+    base = reports.conversion_rate(spark, small_dir).collect()[0]
+    assert summary[("conversion", "n_orgs")] == base["n_orgs"]
+    assert summary[("conversion", "conv_rate")] == base["conv_rate"]
+    assert {"activation_funnel", "weekly_retention", "module_adoption"} <= set(os.listdir(os.path.join(out_dir, "sections")))

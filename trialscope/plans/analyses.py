@@ -19,27 +19,26 @@ from trialscope.sources.storage import job_dir, write_parquet
 
 
 def _materialise(d: TrialData, out: str) -> TrialData:
-    """Store clean events, rollup, summary and marts once; return a view over the copies."""
+    """Store clean events, rollup, facts, summary, counts and marts once under ``out``;
+    return layers that read the stored copies."""
     spark = d.spark
-    layers = {"clean": d.clean, "rollup": d.rollup, "facts": d.facts}
-    for name, df in layers.items():
-        write_parquet(df, os.path.join(out, "layers", name))
-    clean = spark.read.parquet(os.path.join(out, "layers", "clean"))
-    rollup = spark.read.parquet(os.path.join(out, "layers", "rollup"))
-    facts = spark.read.parquet(os.path.join(out, "layers", "facts"))
-    stored = TrialData(spark, d.data_dir, spec=d.spec, as_of=d.as_of)
-    stored.__dict__.update(clean=clean, rollup=rollup, facts=facts)
-    for name in ("orgs", "counts"):
-        write_parquet(getattr(stored, name), os.path.join(out, "layers", name))
-    stored.__dict__.update(
-        orgs=spark.read.parquet(os.path.join(out, "layers", "orgs")),
-        counts=spark.read.parquet(os.path.join(out, "layers", "counts")),
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(out, "layers", name)
+        write_parquet(df, path)
+        return spark.read.parquet(path)
+
+    stored = d.using(clean=store("clean", d.clean), rollup=store("rollup", d.rollup), facts=store("facts", d.facts))
+    stored = stored.using(
+        clean=stored.clean, rollup=stored.rollup, facts=stored.facts,
+        orgs=store("orgs", stored.orgs), counts=store("counts", stored.counts),
+    )
+    goals = store("goals", marts.mart_trial_goals(stored.counts, stored.spec, stored.as_of))
+    activation = store("activation", marts.mart_trial_activation(goals, stored.spec))
+    return stored.using(
+        clean=stored.clean, rollup=stored.rollup, facts=stored.facts, orgs=stored.orgs,
+        counts=stored.counts, goals=goals, activation=activation,
     )
-    write_parquet(marts.mart_trial_goals(stored.counts, stored.spec, stored.as_of), os.path.join(out, "layers", "goals"))
-    stored.__dict__["goals"] = spark.read.parquet(os.path.join(out, "layers", "goals"))
-    write_parquet(marts.mart_trial_activation(stored.goals, stored.spec), os.path.join(out, "layers", "activation"))
-    stored.__dict__["activation"] = spark.read.parquet(os.path.join(out, "layers", "activation"))
-    return stored
 
 
 def _headline(section: str, one_row: DataFrame) -> DataFrame:

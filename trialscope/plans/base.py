@@ -34,6 +34,16 @@ class TrialData:
         if clean is not None:
             self.__dict__["clean"] = clean
 
+    def using(self, **layers: DataFrame) -> "TrialData":
+        """A copy whose named layers (``clean``, ``rollup``, ``orgs``, ...) are the given
+        frames, typically stored copies; layers built on top of them derive from them."""
+        copy = TrialData(self.spark, self.data_dir, spec=self.spec, as_of=self.as_of, raw=self._raw)
+        for name, frame in layers.items():
+            if not isinstance(getattr(type(copy), name, None), cached_property):
+                raise AttributeError(f"unknown layer {name!r}")
+            copy.__dict__[name] = frame
+        return copy
+
     @cached_property
     def spec(self) -> TrialSpec:
         return self._spec or read_spec(self.spark, self.data_dir)
