@@ -33,7 +33,7 @@ FOLDS = 10
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 4
 #: Tokens after which a chunk ends, and documents that one holds at most.
-CHUNK_TOKENS, CHUNK_DOCS = 5_000_000, 30_000
+CHUNK_TOKENS, CHUNK_DOCS = 3_000_000, 30_000
 #: Customers up to which table counts are drawn from their exact conditional.
 EXACT = 48
 #: The end of a text, a token that no word can equal.
