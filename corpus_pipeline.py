@@ -8,28 +8,25 @@ a lost executor costs at most part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialscope.llm.mixing import mix_documents
 from trialscope.llm.packing import default_vocabulary, pack
-from trialscope.llm.quality import KEEP_FROM, with_quality
+from trialscope.llm.quality import KEEP_FROM, quality_score
 from trialscope.llm.simhash import deduplicate
 from trialscope.llm.text import read_table, stored
-from trialscope.llm.toxicity import with_toxicity
+from trialscope.llm.toxicity import toxicity_score
 
 TOXIC_FROM = 0.5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = with_quality(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where(F.col("_quality") >= KEEP_FROM).select(*docs.columns)
+    return docs.where(quality_score(docs, read_table(spark, sf_dir, "labels")) >= KEEP_FROM)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    scored = with_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    return docs.where(toxicity_score(docs, read_table(spark, sf_dir, "labels")) < TOXIC_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

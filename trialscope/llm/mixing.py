@@ -139,19 +139,21 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", c
 
     A document that the mix takes in part keeps the words of its taken blocks, with their spacing.
     """
-    rows = numbered(docs, "mixing-documents")
-    sized = rows.select("_row", F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "mixing-documents")
+    whole_text = F.col(f"doc.{text}")
+    sized = rows.select("_row", F.col(f"doc.{source}").alias("source"), word_count(whole_text).alias("size"))
     piece = F.struct("begin", "words", "times")
     per = _taken(sized, block_words, shards, seed).groupBy("_row").agg(F.sort_array(F.collect_list(piece)).alias("_pieces"), F.max("times").alias("_most"))
     used = rows.join(per.where("_most > 0"), "_row").withColumn("_epoch", F.explode(F.sequence(F.lit(1).cast("long"), "_most")))
-    words = F.regexp_extract_all(F.col(text), F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
+    words = F.regexp_extract_all(whole_text, F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
     chosen = F.filter("_pieces", lambda p: p["times"] >= F.col("_epoch"))
     cut = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice(F.col("_words"), (p["begin"] + 1).cast("int"), p["words"].cast("int")))), "")
     whole = F.size(chosen) == F.size("_pieces")
-    used = used.withColumn("_words", F.when(~whole, words)).withColumn(text, F.when(whole, F.col(text)).otherwise(cut))
+    used = used.withColumn("_words", F.when(~whole, words)).withColumn("_text", F.when(whole, whole_text).otherwise(cut))
+    doc = F.col("doc").withField(text, F.col("_text"))
     if chars in docs.columns:
-        used = used.withColumn(chars, F.length(text).cast(docs.schema[chars].dataType))
-    return used.select(*docs.columns)
+        doc = doc.withField(chars, F.length("_text").cast(docs.schema[chars].dataType))
+    return used.select(doc.alias("doc")).select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.text import fold, labelled_sample, read_table
@@ -94,19 +94,19 @@ def votes(model: dict, texts: list[str | None]) -> np.ndarray:
     return np.clip(out, 0, 1)
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "quality", name: str = "_quality") -> DataFrame:
-    """``docs`` with a score from 0 to 1 for each whole text, learned outside fold 0."""
+def quality_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "quality") -> Column:
+    """A score from 0 to 1 for each whole ``text`` of ``docs``, learned from ``labels`` outside fold 0."""
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, id_col, text, label, FOLDS, SAMPLE)))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(votes(model.value, list(texts)))
 
-    return docs.withColumn(name, score(F.col(text)))
+    return score(F.col(text))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents: id, whether held out, score, and 1 from a score of 0.3."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = with_quality(docs, read_table(spark, folder, "labels"), name="score")
+    scored = docs.withColumn("score", quality_score(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", (fold(F.col("doc_id"), FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

@@ -233,11 +233,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of every component: the one with the smallest id, nulls last."""
-    rows = numbered(with_fingerprint(docs, text, width), "simhash")
-    found = with_component(rows.select(F.col(id_col).alias("_id"), "_row", "_fp"), "_id", max_distance)
+    rows = numbered(with_fingerprint(docs.select(F.struct("*").alias("doc")), f"doc.{text}", width), "simhash")
+    found = with_component(rows.select(F.col(f"doc.{id_col}").alias("_id"), "_row", "_fp"), "_id", max_distance)
     order = F.struct(F.col("_id").isNull().alias("none"), "_id", "_row")
     kept = found.groupBy("_root").agg(F.min(order).alias("best")).select(F.col("best._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").select("doc.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.text import ascii_words, fold, labelled_sample, read_table
@@ -87,19 +87,22 @@ def probability(model: dict, text: str | None) -> float:
     return float(1 / (1 + np.exp(-np.clip(model["bias"] + model["weights"][at].sum() + pairs, -50, 50))))
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic", name: str = "_toxicity") -> DataFrame:
-    """``docs`` with the probability that each whole text is toxic, learned outside fold 0."""
+def toxicity_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic") -> Column:
+    """The probability that each whole ``text`` of ``docs`` is toxic, learned from ``labels`` outside fold 0.
+
+    Null and empty texts have no terms and get the machine's bias alone.
+    """
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, id_col, text, label, FOLDS, SAMPLE)))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([probability(model.value, t) for t in texts], dtype=float)
 
-    return docs.withColumn(name, score(F.col(text)))
+    return score(F.col(text))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents: id, whether held out, score, and 1 from a score of 0.5."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = with_toxicity(docs, read_table(spark, folder, "labels"), name="score")
+    scored = docs.withColumn("score", toxicity_score(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", (fold(F.col("doc_id"), FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
