@@ -42,7 +42,8 @@ def normalise(rows, cols=None, keep=None):
 def compare(df, data_dir: str, sql: str, columns: list[str] | None = None):
     """Return a list of differences (empty when equal)."""
     cols, expected = duckdb_rows(data_dir, sql)
-    keep = columns or cols
+    # created_at is the time of the run, which the SQL can't know
+    keep = columns or [c for c in cols if c != "created_at"]
     got_cols = df.columns
     problems = []
     if columns is None and list(got_cols) != list(cols):

@@ -153,7 +153,7 @@ def test_modules_first_match_against_membership(spark):
     d = TrialData(spark, write_folder(spark, rows))
     modules = {r["activity_name"]: r["module_name"] for r in d.stg.collect()}
     assert modules == {"PunchCard.Edited": "Other", " Mobile.Schedule.Loaded ": "Other", "Scheduling.Shift.Created": "Scheduling"}
-    member = {(r["activity_name"], r["module_label"]) for r in metrics.activity_module_membership(d.rollup, d.spec).collect()}
+    member = {(r["activity_name"], r["module_label"]) for r in metrics.activity_module_membership(d.activities, d.spec).collect()}
     assert member == {("PunchCard.Edited", "Time&Attendance"), ("Scheduling.Shift.Created", "Scheduling")}
 
 
@@ -233,3 +233,18 @@ def test_activation_funnel_drop_off(spark):
     assert [funnel[k]["n_orgs"] for k in range(6)] == [2, 1, 0, 0, 0, 0]
     assert funnel[1]["pct_dropped"] == pytest.approx(50.0)
     assert funnel[3]["pct_dropped"] == 0.0 and funnel[0]["n_dropped"] == 0
+
+
+@pytest.mark.parametrize("text", ["2025-02-03T04:05:06.123Z", "2025-02-03 04:05:06.1+01", "2025-02-03 04:05:06.5 UTC", "2025-02-03 04:05:6Z", "2025-02-03 04:05:6.", "2025-02-03 04:05:06."])
+def test_time_texts_with_a_zone_or_cut_seconds_are_unknown(spark, text):
+    assert spark.range(1).select(parse_time_text(F.lit(text))).first()[0] is None
+
+
+def test_activities_without_an_organisation_keep_their_rows(spark):
+    rows = [event("o1", "X", START), event("o2", "X", START, True, START), event(None, "PunchClock.PunchedIn", START)]
+    folder = write_folder(spark, rows)
+    assert reports.activity_module_membership(spark, folder).collect() == [("PunchClock.PunchedIn", "Time&Attendance")]
+    assert as_dicts(reports.module_adoption(spark, folder), "module")["Time&Attendance"]["n_orgs_using"] == 0
+    cohort = as_dicts(reports.module_adoption_by_cohort(spark, folder), "module")
+    assert cohort["Time&Attendance"]["n_using"] == 0 and cohort["Time&Attendance"]["n_orgs"] == 2
+    assert as_dicts(reports.point_biserial_drivers(spark, folder), "activity_name")["PunchClock.PunchedIn"]["correlation"] is None

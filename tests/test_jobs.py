@@ -45,9 +45,11 @@ def test_refresh_is_idempotent_and_key_failure_keeps_previous(spark, out_dir):
     bad = write_folder(spark, rows + [event(None, "X", START)])
     d = TrialData(spark, bad)
     duplicated = d.goals.unionByName(d.goals)
+    goals_mart = os.path.join(out_dir, "marts", "mart_trial_goals")
+    assert spark.read.parquet(goals_mart).count() == 3
     with pytest.raises(KeyViolation):
-        jobs.publish_keyed(duplicated, os.path.join(out_dir, "marts", "mart_trial_goals"), os.path.join(out_dir, "scratch"))
-    kept = spark.read.parquet(os.path.join(out_dir, "marts", "mart_trial_activation"))
+        jobs.publish_keyed(duplicated, goals_mart, os.path.join(out_dir, "scratch"))
+    kept = spark.read.parquet(goals_mart)
     assert kept.count() == 3
 
 
@@ -91,3 +93,13 @@ def test_analyses_write_sections_and_agree_with_reports(spark, small_dir, out_di
     assert summary[("conversion", "n_orgs")] == base["n_orgs"]
     assert summary[("conversion", "conv_rate")] == base["conv_rate"]
     assert {"activation_funnel", "weekly_retention", "module_adoption"} <= set(os.listdir(os.path.join(out_dir, "sections")))
+
+
+def test_feature_matrix_can_be_written_with_names_that_differ_in_case(spark, out_dir):
+    folder = write_folder(spark, [event("o1", "Shift.Saved", START), event("o1", "shift.saved", START), event("o2", "X", START)])
+    matrix = jobs.org_feature_matrix(spark, folder, os.path.join(out_dir, "job"))
+    assert {"Shift.Saved", "shift.saved"} <= set(matrix.columns)
+    matrix.write.parquet(os.path.join(out_dir, "copy"))
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    long = jobs.reload_org_features(spark, folder, os.path.join(out_dir, "long"))
+    assert long.where("event_count = 1").count() == 3

@@ -22,8 +22,9 @@ def parse_time_text(text: Column) -> Column:
 
     A bare cast is lenient (it accepts ``2025-1-7`` or a trailing zone), so the shape is
     checked first with cheap fixed-position tests: the length allows only 19 characters or
-    a 1-6 digit fraction, and the separators sit at their places, which pins every field
-    to its width. The strict cast then rejects non-digits and impossible dates (Feb 30).
+    a 1-6 digit fraction, the separators sit at their places, which pins every field to
+    its width, and the seconds hold digits only, which rules out a zone. The cast then
+    rejects other non-digits and impossible dates (Feb 30).
     """
     t = F.trim(text, F.lit(WHITE_SPACE))
     n = F.length(t)
@@ -39,6 +40,7 @@ def parse_time_text(text: Column) -> Column:
         & at(11).isin(" ", "T")
         & (at(14) == ":")
         & (at(17) == ":")
+        & (F.length(F.translate(F.substring(t, 18, 9), "0123456789", "")) == (n > 19).cast("int"))
     )
     return F.when(shaped, t.try_cast("timestamp_ntz"))
 

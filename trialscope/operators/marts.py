@@ -29,19 +29,11 @@ GOAL_FACT_COLUMNS = ("trial_start", "trial_end", "converted", "converted_at", "d
 def as_of_column(as_of: dt.datetime | str | Column | None) -> Column:
     """The run's as-of time as a ``timestamp`` column.
 
-    ``None`` means the snapshot time of the data: the latest known event time. That keeps a
-    rerun over the same input reproducible.
+    ``None`` means now, as one literal: every row and every table made from it says the same.
     """
     if isinstance(as_of, Column):
         return as_of.cast("timestamp")
-    if as_of is None:
-        return F.col("_as_of").cast("timestamp")
-    return F.lit(as_of).cast("timestamp")
-
-
-def _attach_snapshot_time(df: DataFrame, counts: DataFrame) -> DataFrame:
-    latest = counts.agg(F.max("last_event_ts").alias("_as_of"))
-    return df.crossJoin(F.broadcast(latest))
+    return F.lit(as_of or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
 def mart_trial_goals(counts: DataFrame, spec: TrialSpec, as_of=None) -> DataFrame:
@@ -58,8 +50,6 @@ def mart_trial_goals(counts: DataFrame, spec: TrialSpec, as_of=None) -> DataFram
         F.count(ACTIVITY).cast("bigint").alias("unique_activities_used"),
         F.sum("event_count").cast("bigint").alias("total_events"),
     )
-    if as_of is None:
-        base = _attach_snapshot_time(base, counts)
     flags = [
         (F.col(g.count_column) >= F.lit(g.min_count)).alias(g.goal_flag) for g in spec.goals
     ]

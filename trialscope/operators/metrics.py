@@ -254,10 +254,14 @@ def conversion_by_tier(activation: DataFrame) -> DataFrame:
 # --- adoption --------------------------------------------------------------------------
 
 
-def activity_module_membership(rollup: DataFrame, spec: TrialSpec) -> DataFrame:
-    """Each observed activity with every module whose membership rule it matches."""
-    acts = rollup.where(F.col(ACTIVITY).isNotNull()).select(ACTIVITY).distinct()
-    return acts.select(ACTIVITY, F.explode(spec.membership_modules(F.col(ACTIVITY))).alias("module_label"))
+def activity_module_membership(activities: DataFrame, spec: TrialSpec) -> DataFrame:
+    """Each of the distinct activity names with every module whose membership rule it matches."""
+    return activities.select(ACTIVITY, F.explode(spec.membership_modules(F.col(ACTIVITY))).alias("module_label"))
+
+
+def _modules(activities: DataFrame, spec: TrialSpec) -> DataFrame:
+    """Modules with at least one of the activities, whether or not an organisation uses it."""
+    return activity_module_membership(activities, spec).select(F.col("module_label").alias("module")).distinct()
 
 
 def _module_users(rollup: DataFrame, spec: TrialSpec) -> DataFrame:
@@ -269,11 +273,12 @@ def _module_users(rollup: DataFrame, spec: TrialSpec) -> DataFrame:
     )
 
 
-def module_adoption(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec) -> DataFrame:
+def module_adoption(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec, activities: DataFrame) -> DataFrame:
     users = _module_users(rollup, spec).join(_org_outcomes(orgs), ORG)
     per = users.groupBy("module").agg(
         F.count(F.lit(1)).alias("n_orgs_using"), F.count_if(F.col("_conv")).alias("_conv_users")
     )
+    per = _modules(activities, spec).join(per, "module", "left").na.fill(0)
     total = orgs.agg(F.count(F.lit(1)).alias("_n"), F.count_if(_is_converted()).alias("_n_conv"))
     out = _with_totals(per, total)
     conv_used = safe_div(F.col("_conv_users"), F.col("n_orgs_using"))
@@ -290,12 +295,11 @@ def module_adoption(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec) -> Data
     )
 
 
-def module_adoption_by_cohort(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec) -> DataFrame:
+def module_adoption_by_cohort(rollup: DataFrame, orgs: DataFrame, spec: TrialSpec, activities: DataFrame) -> DataFrame:
     cohort_orgs = orgs.where(F.col("trial_start").isNotNull()).select(
         ORG, month_text(F.col("trial_start")).alias("month"), F.coalesce(_is_converted(), F.lit(False)).alias("_conv")
     )
     users = _module_users(rollup, spec)
-    modules = users.select("module").distinct()
     months = cohort_orgs.groupBy("month").agg(F.count(F.lit(1)).alias("n_orgs"))
     used = (
         users.join(cohort_orgs, ORG)
@@ -303,7 +307,7 @@ def module_adoption_by_cohort(rollup: DataFrame, orgs: DataFrame, spec: TrialSpe
         .agg(F.count(F.lit(1)).alias("n_using"), F.count_if(F.col("_conv")).alias("_conv_users"))
     )
     # months x modules is bounded by (calendar months) x (configured modules).
-    spine = months.crossJoin(F.broadcast(modules))
+    spine = months.crossJoin(F.broadcast(_modules(activities, spec)))
     out = spine.join(used, ["month", "module"], "left")
     n_using = F.coalesce(F.col("n_using"), F.lit(0)).cast("bigint")
     return out.select(

@@ -70,7 +70,7 @@ def product_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
             "goals_completed_distribution": metrics.goals_completed_distribution(d.goals),
             "goals_completed_by_outcome": metrics.goals_completed_by_outcome(d.goals),
             "conversion_by_goals_completed": metrics.conversion_by_goals_completed(d.goals),
-            "module_adoption": metrics.module_adoption(d.rollup, d.orgs, d.spec),
+            "module_adoption": metrics.module_adoption(d.rollup, d.orgs, d.spec, d.activities),
             "activity_adoption": metrics.activity_adoption(d.rollup, d.orgs),
             "time_to_convert_stats": metrics.time_to_convert_stats(d.orgs),
             "conversion_milestones": metrics.conversion_milestones(d.orgs),
@@ -102,7 +102,7 @@ def conversion_driver_analysis(spark: SparkSession, data_dir: str, out_dir: str
         spark,
         out,
         {
-            "point_biserial": drivers.point_biserial(d.rollup, d.orgs),
+            "point_biserial": drivers.point_biserial(d.rollup, d.orgs, d.activities),
             "chi_squared_lift": drivers.chi_squared_lift(d.rollup, d.orgs),
             "conversion_by_tier": metrics.conversion_by_tier(d.activation),
             "goal_significance": drivers.goal_significance(d.goals, d.spec),

@@ -11,8 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialscope.config import TrialSpec
+from trialscope.config import ACTIVITY, TrialSpec
 from trialscope.operators import cleaning, marts, rollups
 from trialscope.sources.storage import cut_lineage
 from trialscope.sources.tables import read_raw_events, read_spec
@@ -64,6 +65,11 @@ class TrialData:
     def stg(self) -> DataFrame:
         return cleaning.stage_events(self.clean, self.spec)
 
+    @cached_property
+    def activities(self) -> DataFrame:
+        """Every activity name of clean events, those without an organisation included."""
+        return self.clean.where(F.col(ACTIVITY).isNotNull()).select(ACTIVITY).distinct()
+
     @cached_property
     def rollup(self) -> DataFrame:
         return rollups.activity_rollup(self.clean)

@@ -147,7 +147,7 @@ goal_flags AS (
     {", ".join(GOAL_COUNT_COLUMNS)},
     unique_activities_used, total_events,
     {_FLAG_EXPRS},
-    (SELECT max(event_ts) FROM keyed) AS created_at
+    current_timestamp AS created_at
   FROM goal_base
 ),
 goals AS (

@@ -8,7 +8,6 @@ version, so a run that would break a key fails and leaves the previous marts in
 
 from __future__ import annotations
 
-import contextlib
 import os
 from dataclasses import dataclass, field
 
@@ -36,16 +35,18 @@ ORG_SUMMARY_TYPES = {
 }
 
 
-@contextlib.contextmanager
-def case_sensitive(spark: SparkSession):
-    """Resolve column names case-sensitively: activity names differing only in case are
-    distinct columns of the wide matrix."""
-    before = spark.conf.get("spark.sql.caseSensitive", "false")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that tells apart column names by case.
+
+    Activity names that differ only in case are distinct columns of the wide matrix. Frames keep
+    the session that made them, so the caller can write them without changing its own settings.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own
 
 
 # --- cleaning --------------------------------------------------------------------------
@@ -243,16 +244,12 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide per-organisation matrix as Parquet and CSV; returns the matrix.
 
-    Activity names that differ only in case are distinct columns, so the matrix is built
-    and written with case-sensitive resolution. The returned frame is the stored
-    checkpoint copy, which (unlike a Parquet read) does not match columns by name and so
-    stays usable in a case-insensitive session.
+    The matrix belongs to a session of its own that tells apart column names by case.
     """
     out = job_dir(spark, "org_feature_matrix", out_dir)
-    with case_sensitive(spark):
-        matrix = cut_lineage(build_feature_matrix(spark, data_dir))
-        write_parquet(matrix, os.path.join(out, "parquet"))
-        write_csv(matrix, os.path.join(out, "csv"))
+    matrix = cut_lineage(build_feature_matrix(case_sensitive_session(spark), data_dir))
+    write_parquet(matrix, os.path.join(out, "parquet"))
+    write_csv(matrix, os.path.join(out, "csv"))
     return matrix
 
 
@@ -304,8 +301,8 @@ def reload_org_features(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export the matrix as CSV, read it back with types and return it in long form."""
     out = job_dir(spark, "reload_org_features", out_dir)
     csv_path = os.path.join(out, "csv")
-    with case_sensitive(spark):
-        write_csv(build_feature_matrix(spark, data_dir), csv_path)
-        long = feature_matrix_long(read_feature_matrix_csv(spark, csv_path))
-        write_parquet(long, os.path.join(out, "long"))
+    own = case_sensitive_session(spark)
+    write_csv(build_feature_matrix(own, data_dir), csv_path)
+    long = feature_matrix_long(read_feature_matrix_csv(own, csv_path))
+    write_parquet(long, os.path.join(out, "long"))
     return spark.read.parquet(os.path.join(out, "long"))

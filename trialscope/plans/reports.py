@@ -159,19 +159,19 @@ def time_to_convert_by_activation(spark: SparkSession, data_dir: str) -> DataFra
 def activity_module_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product module each observed activity belongs to."""
     d = TrialData(spark, data_dir)
-    return metrics.activity_module_membership(d.rollup, d.spec)
+    return metrics.activity_module_membership(d.activities, d.spec)
 
 
 def module_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Module adoption and conversion of users against non-users."""
     d = TrialData(spark, data_dir)
-    return metrics.module_adoption(d.rollup, d.orgs, d.spec)
+    return metrics.module_adoption(d.rollup, d.orgs, d.spec, d.activities)
 
 
 def module_adoption_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Module adoption and adopters' conversion per trial-start month."""
     d = TrialData(spark, data_dir)
-    return metrics.module_adoption_by_cohort(d.rollup, d.orgs, d.spec)
+    return metrics.module_adoption_by_cohort(d.rollup, d.orgs, d.spec, d.activities)
 
 
 def activity_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +269,7 @@ def time_to_convert_histogram(spark: SparkSession, data_dir: str, bins: int = 30
 def point_biserial_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each activity's count with conversion, with its p-value."""
     d = TrialData(spark, data_dir)
-    return drivers.point_biserial(d.rollup, d.orgs)
+    return drivers.point_biserial(d.rollup, d.orgs, d.activities)
 
 
 def chi_squared_lift(spark: SparkSession, data_dir: str) -> DataFrame:

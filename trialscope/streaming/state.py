@@ -1,22 +1,25 @@
 """Bucketed incremental state: clean events, counts, marts and day counts kept current by merge.
 
-All tables live under one folder and are partitioned by ``bucket = pmod(hash(org), B)``.
-A batch of new raw rows touches only the buckets of its organisations:
-
-1. the batch's rows are parsed and deduplicated, then unioned with the bucket's stored
-   clean rows and deduplicated again, so a repeat arriving any time later counts once;
-2. the merged clean rows are checkpointed (cutting lineage from the files about to be
-   replaced) and written back with dynamic partition overwrite;
-3. the organisation x activity model, both marts and the organisation x day counts of the
-   touched buckets are recomputed from those clean rows and written the same way.
-
-Every rewritten row carries the batch id; a bucket whose rows already carry this batch id
-or a later one is skipped, so replaying an interrupted batch leaves the same tables.
+Rows belong to buckets, ``bucket = pmod(hash(org), B)``. A batch of new raw rows touches only the
+buckets of its organisations:
+
+1. the batch's rows are parsed and deduplicated, then unioned with the buckets' current clean rows
+   and deduplicated again, so a repeat arriving any time later counts once;
+2. the organisation x activity model, both marts and the organisation x day counts of the touched
+   buckets are recomputed from those clean rows;
+3. every table goes to a new folder of its own, and one small file, written last, says which folder
+   now holds each touched bucket.
+
+A merge that stops before that last file has changed nothing that readers see. Merging a batch again
+gives the same rows, so batches may be repeated or come in any order and none is ever skipped. One
+merge runs at a time. Folders that no bucket refers to any more stay until whoever owns ``out_dir``
+removes them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +32,9 @@ from trialscope.operators import cleaning, marts, rollups
 from trialscope.operators.checks import KeyViolation
 from trialscope.sources.storage import cut_lineage
 
+VERSIONS_SCHEMA = "turn long, bucket int, version string"
+
+
 def bucket_of(org: Column, buckets: int) -> Column:
     return F.pmod(F.hash(org), F.lit(buckets)).cast("int")
 
@@ -49,26 +55,46 @@ class BucketedTrialState:
     def path(self, table: str) -> str:
         return os.path.join(self.out_dir, table)
 
-    def read(self, table: str) -> DataFrame | None:
+    def _versions(self) -> DataFrame | None:
+        """``turn, bucket, version`` of every merge so far; None before the first."""
         try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+            return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.path("versions"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def read(self, table: str) -> DataFrame | None:
+        """Current rows of all buckets; None before the first merge."""
+        versions = self._versions()
+        if versions is None:
             return None
+        held: dict[str, list[int]] = {}
+        for bucket, version in versions.groupBy("bucket").agg(F.max_by("version", "turn")).collect():
+            held.setdefault(version, []).append(bucket)
+        parts = [
+            self.spark.read.parquet(os.path.join(self.path(table), version)).where(F.col("bucket").isin(buckets))
+            for version, buckets in sorted(held.items())
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
     def table(self, table: str) -> DataFrame:
-        """A maintained table without its bookkeeping columns."""
+        """A maintained table without its bookkeeping column."""
         df = self.read(table)
         if df is None:
             raise FileNotFoundError(self.path(table))
-        return df.drop("bucket", "_batch")
-
-    def _write(self, df: DataFrame, table: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path(table))
-        )
+        return df.drop("bucket")
+
+    def _write(self, df: DataFrame, table: str, version: str) -> None:
+        """``df`` in a new folder, ordered so that a read of some buckets skips the others' pages."""
+        df.sortWithinPartitions("bucket").write.parquet(os.path.join(self.path(table), version))
+
+    def _publish(self, touched: list[int], version: str) -> None:
+        """From now on ``version`` holds the touched buckets: one file, appended as a whole."""
+        versions = self._versions()
+        turn = 1 + (0 if versions is None else versions.agg(F.max("turn")).first()[0] or 0)
+        rows = self.spark.createDataFrame([(turn, bucket, version) for bucket in touched], VERSIONS_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.path("versions"))
 
     def apply(self, raw_batch: DataFrame, batch_id: int, as_of) -> list[int]:
         """Merge a batch of raw export rows; returns the buckets rewritten."""
@@ -78,41 +104,35 @@ class BucketedTrialState:
             .withColumn("bucket", bucket_of(F.col(ORG), self.buckets))
         )
         touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-        old_clean = self.read("clean")
-        if old_clean is not None and touched:
-            marks = old_clean.where(F.col("bucket").isin(touched)).groupBy("bucket").agg(F.max("_batch").alias("hw")).collect()
-            done = {r["bucket"] for r in marks if r["hw"] is not None and r["hw"] >= batch_id}
-            touched = [b for b in touched if b not in done]
         if not touched:
             return []
-
-        rows = rows.where(F.col("bucket").isin(touched))
-        keep = [*RAW_COLUMNS, "bucket"]
-        if old_clean is not None:
-            prior = old_clean.where(F.col("bucket").isin(touched)).select(*keep)
-            merged = prior.unionByName(rows.select(*keep)).dropDuplicates(keep)
-        else:
-            merged = rows.select(*keep)
-        clean = cut_lineage(cleaning.add_trial_context(merged).withColumn("_batch", F.lit(batch_id)))
-        self._write(clean, "clean")
-
-        events = clean.drop("_batch", "bucket")
+        version = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged = rows.select(*RAW_COLUMNS, "bucket")
+        before = self.read("clean")
+        if before is not None:
+            prior = before.where(F.col("bucket").isin(touched)).select(*merged.columns)
+            merged = prior.unionByName(merged).dropDuplicates(merged.columns)
+        clean = cut_lineage(cleaning.add_trial_context(merged))
+        self._write(clean, "clean", version)
+
+        events = clean.drop("bucket")
         counts = rollups.org_activity_counts(rollups.activity_rollup(events), rollups.org_facts(events), self.spec)
-        with_bucket = lambda df: df.withColumn("bucket", bucket_of(F.col(ORG), self.buckets)).withColumn("_batch", F.lit(batch_id))
-        self._write(with_bucket(counts), "counts")
+        with_bucket = lambda df: df.withColumn("bucket", bucket_of(F.col(ORG), self.buckets))
+        self._write(with_bucket(counts), "counts", version)
 
         goals = marts.mart_trial_goals(counts, self.spec, as_of)
         goals = self._keep_created_at(goals, rows, touched)
         goals = cut_lineage(with_bucket(goals))
         self._verify(goals, "goals")
-        self._write(goals, "goals")
-        activation = with_bucket(marts.mart_trial_activation(goals.drop("bucket", "_batch"), self.spec))
+        self._write(goals, "goals", version)
+        activation = with_bucket(marts.mart_trial_activation(goals.drop("bucket"), self.spec))
         self._verify(activation, "activation")
-        self._write(activation, "activation")
+        self._write(activation, "activation", version)
 
         day = cleaning.with_trial_day(clean.where(F.col(ORG).isNotNull() & F.col("days_into_trial").isNotNull()))
         day_counts = day.groupBy("bucket", ORG, "trial_day_int").agg(F.count(F.lit(1)).alias("event_count"))
-        self._write(day_counts.withColumn("_batch", F.lit(batch_id)), "day_counts")
+        self._write(day_counts, "day_counts", version)
+        self._publish(touched, version)
         return touched
 
     def _keep_created_at(self, goals: DataFrame, rows: DataFrame, touched: list[int]) -> DataFrame:
@@ -120,7 +140,7 @@ class BucketedTrialState:
         old = self.read("goals")
         if old is None:
             return goals
-        old = old.where(F.col("bucket").isin(touched)).drop("bucket", "_batch")
+        old = old.where(F.col("bucket").isin(touched)).drop("bucket")
         if self.policy == "touched":
             hit = rows.select(ORG).distinct().withColumn("_hit", F.lit(True))
             joined = goals.join(hit, ORG, "left").join(old.select(ORG, F.col("created_at").alias("_old_at")), ORG, "left")
