@@ -70,9 +70,9 @@ def test_event_time_boundaries(spark):
         assert clean[act]["event_within_trial"] is within
     counts = as_dicts(d.counts, "activity_name")
     assert [counts[f"A{i}"]["events_first_7_days"] for i in range(8)] == [0, 1, 1, 0, 0, 0, 0, 0]
-    daily = {r["trial_day_int"]: r["event_count"] for r in metrics.daily_engagement(d.clean, d.orgs).collect()}
+    daily = {r["trial_day_int"]: r["event_count"] for r in metrics.daily_engagement(d.days, d.orgs).collect()}
     assert daily == {0: 2, 7: 2, 28: 1, 30: 2}
-    weeks = {r["week"]: r["n_active"] for r in metrics.weekly_retention(d.clean, d.orgs).where("NOT converted").collect()}
+    weeks = {r["week"]: r["n_active"] for r in metrics.weekly_retention(d.days, d.orgs).where("NOT converted").collect()}
     assert weeks == {1: 1, 2: 1, 3: 0, 4: 0}
 
 

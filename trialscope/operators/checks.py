@@ -65,8 +65,11 @@ def key_summary(df: DataFrame, key: str = ORG) -> DataFrame:
     )
 
 
-def mart_key_check(marts: Mapping[str, DataFrame], clean: DataFrame) -> DataFrame:
-    keyless = clean.agg(F.count_if(F.col(ORG).isNull()).alias("n_events_without_key"))
+def mart_key_check(marts: Mapping[str, DataFrame], totals: DataFrame) -> DataFrame:
+    """Key summary of each mart, with the events in ``totals`` that no organisation holds."""
+    keyless = totals.agg(
+        F.coalesce(F.sum(F.when(F.col(ORG).isNull(), F.col("event_count"))), F.lit(0)).cast("bigint").alias("n_events_without_key")
+    )
     parts = [key_summary(df).select(F.lit(name).alias("table_name"), "*") for name, df in marts.items()]
     out = parts[0]
     for p in parts[1:]:

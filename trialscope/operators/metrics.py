@@ -18,6 +18,7 @@ from trialscope.config import ACTIVITY, FUNNEL_STAGE_LABELS, ORG, TrialSpec
 from trialscope.functions.binning import equal_width_bins, unit_bins
 from trialscope.functions.stats import lift, rate, safe_div
 from trialscope.functions.time import days_between, month_text
+from trialscope.operators.ranks import medians
 
 
 def _is_converted():
@@ -327,13 +328,14 @@ def activity_adoption(rollup: DataFrame, orgs: DataFrame) -> DataFrame:
     return _with_totals(per, total).select(ACTIVITY, "n_orgs", safe_div(F.col("n_orgs"), F.col("_n")).alias("adoption"))
 
 
-def approx_activity_adoption(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_activity_adoption(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Adoption from HyperLogLog sketches per activity, straight from events.
 
-    Sketches merge map-side, so the only shuffle carries one fixed-size sketch per activity
-    per task whatever the number of organisations.
+    Repeated rows change no distinct count, so the events need no cleaning. Sketches merge
+    map-side, so the only shuffle carries one fixed-size sketch per activity per task whatever
+    the number of organisations.
     """
-    keyed = clean.where(F.col(ORG).isNotNull())
+    keyed = events.where(F.col(ORG).isNotNull())
     per = keyed.where(F.col(ACTIVITY).isNotNull()).groupBy(ACTIVITY).agg(
         F.greatest(F.approx_count_distinct(ORG, rsd), F.lit(1)).cast("bigint").alias("n_orgs")
     )
@@ -458,21 +460,19 @@ def conversion_milestones(orgs: DataFrame, days: Sequence[int] = (1, 3, 7, 14, 2
 # --- engagement over trial time --------------------------------------------------------
 
 
-def _events_by_org_day(clean: DataFrame, max_day: int) -> DataFrame:
-    """Events per (organisation, trial day), combined map-side before the shuffle."""
+def _events_by_org_day(days: DataFrame, max_day: int) -> DataFrame:
+    """Events per (organisation, trial day) from day totals, up to ``max_day``."""
     return (
-        clean.where(F.col(ORG).isNotNull() & F.col("days_into_trial").isNotNull())
-        .select(ORG, F.floor(F.greatest(F.col("days_into_trial"), F.lit(0.0))).cast("int").alias("trial_day_int"))
-        .where(F.col("trial_day_int") <= F.lit(max_day))
+        days.where(F.col(ORG).isNotNull() & (F.col("trial_day_int") <= F.lit(max_day)))
         .groupBy(ORG, "trial_day_int")
-        .agg(F.count(F.lit(1)).alias("_events"))
+        .agg(F.sum("event_count").alias("_events"))
     )
 
 
-def daily_engagement(clean: DataFrame, orgs: DataFrame, max_day: int = 30) -> DataFrame:
+def daily_engagement(days: DataFrame, orgs: DataFrame, max_day: int = 30) -> DataFrame:
     known = orgs.where(F.col("converted").isNotNull()).select(ORG, "converted")
     per = (
-        _events_by_org_day(clean, max_day)
+        _events_by_org_day(days, max_day)
         .join(known, ORG)
         .groupBy("converted", "trial_day_int")
         .agg(F.sum("_events").cast("bigint").alias("event_count"))
@@ -496,20 +496,20 @@ def daily_checkpoints(daily: DataFrame, days: Sequence[int] = (0, 1, 3, 7, 14, 2
     )
 
 
-def _active_weeks(clean: DataFrame, weeks: int) -> DataFrame:
+def _active_weeks(days: DataFrame, weeks: int) -> DataFrame:
     """Distinct (organisation, week) pairs with an event in trial days 7(w-1) .. 7w-1."""
     return (
-        _events_by_org_day(clean, 7 * weeks - 1)
+        _events_by_org_day(days, 7 * weeks - 1)
         .select(ORG, (F.floor(F.col("trial_day_int") / 7) + 1).cast("int").alias("week"))
         .distinct()
     )
 
 
-def weekly_retention(clean: DataFrame, orgs: DataFrame, weeks: int = 4) -> DataFrame:
-    spark = clean.sparkSession
+def weekly_retention(days: DataFrame, orgs: DataFrame, weeks: int = 4) -> DataFrame:
+    spark = days.sparkSession
     known = orgs.where(F.col("converted").isNotNull()).select(ORG, "converted")
     active = (
-        _active_weeks(clean, weeks).join(known, ORG).groupBy("converted", "week").agg(F.count(F.lit(1)).alias("n_active"))
+        _active_weeks(days, weeks).join(known, ORG).groupBy("converted", "week").agg(F.count(F.lit(1)).alias("n_active"))
     )
     sizes = known.groupBy("converted").agg(F.count(F.lit(1)).alias("n_orgs"))
     spine = spark.createDataFrame([(c, w) for c in (False, True) for w in range(1, weeks + 1)], "converted boolean, week int")
@@ -522,11 +522,11 @@ def weekly_retention(clean: DataFrame, orgs: DataFrame, weeks: int = 4) -> DataF
     )
 
 
-def cohort_weekly_retention(clean: DataFrame, orgs: DataFrame, weeks: int = 4) -> DataFrame:
-    spark = clean.sparkSession
+def cohort_weekly_retention(days: DataFrame, orgs: DataFrame, weeks: int = 4) -> DataFrame:
+    spark = days.sparkSession
     cohort = orgs.where(F.col("trial_start").isNotNull()).select(ORG, month_text(F.col("trial_start")).alias("month"))
     months = cohort.groupBy("month").agg(F.count(F.lit(1)).alias("n_orgs"))
-    active = _active_weeks(clean, weeks).join(cohort, ORG).groupBy("month", "week").agg(F.count(F.lit(1)).alias("n_active"))
+    active = _active_weeks(days, weeks).join(cohort, ORG).groupBy("month", "week").agg(F.count(F.lit(1)).alias("n_active"))
     week_spine = spark.createDataFrame([(w,) for w in range(1, weeks + 1)], "week int")
     out = months.crossJoin(F.broadcast(week_spine)).join(active, ["month", "week"], "left")
     n_active = F.coalesce(F.col("n_active"), F.lit(0)).cast("bigint")
@@ -619,13 +619,12 @@ def conversion_timing(orgs: DataFrame) -> DataFrame:
         _is_converted() & F.col("converted_at").isNotNull() & F.col("trial_start").isNotNull() & F.col("trial_end").isNotNull()
     )
     after = days_between(F.col("trial_end"), F.col("converted_at"))
+    known = known.select(month_text(F.col("trial_start")).alias("month"), after.alias("after"))
+    late = medians(known.where(F.col("after") > 0), "month", "after", "median_days_after_trial_end")
     return (
-        known.groupBy(month_text(F.col("trial_start")).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("n_converters"),
-            F.count_if(after <= 0).alias("n_within_trial"),
-            F.percentile(F.when(after > 0, after), F.lit(0.5)).alias("median_days_after_trial_end"),
-        )
+        known.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("n_converters"), F.count_if(F.col("after") <= 0).alias("n_within_trial"))
+        .join(late, "month", "left")
         .select(
             "month",
             "n_converters",

@@ -1,14 +1,13 @@
 """Shared rollups of clean events: organisation x activity, organisation, and the wide matrix.
 
-Everything per organisation is derived from one partial aggregation of clean events at
-the organisation x activity grain. Its buffers are fixed-width (counts, minima, maxima),
-so it runs as a hash aggregate combined map-side: an organisation holding a third of all
-events costs one small row per activity per task, not one overloaded reducer.
-
-Organisation facts (outcome and trial dates) come from a second hash aggregate over the
-distinct fact combinations of each organisation with their earliest event time. Facts
-rarely change within an organisation, so after the map-side combine this is a handful of
-rows per organisation, and the final pick (earliest non-null value) runs over those.
+Events are read once and summed to organisation x activity x facts (outcome and trial
+dates), or x trial day in place of activity. The buffers are fixed-width (counts, minima,
+maxima), so this runs as a hash aggregate combined map-side: an organisation holding a
+third of all events costs a few small rows per task, not one overloaded reducer.
+
+Facts rarely change within an organisation, so these totals are hardly longer than the
+organisation x activity rollup; both the rollup and each organisation's facts (earliest
+non-null values) derive from them.
 """
 
 from __future__ import annotations
@@ -17,19 +16,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.config import ACTIVITY, ORG, ORG_FACTS, TrialSpec
-from trialscope.functions.time import days_between, whole_days_between
+from trialscope.functions.time import days_between, trial_day_int, whole_days_between
 
 
-def org_facts(clean: DataFrame) -> DataFrame:
-    """Each organisation's outcome and trial dates.
+def event_totals(clean: DataFrame) -> DataFrame:
+    """Clean events summed to organisation, activity and facts; nulls are groups of their own."""
+    d = F.col("days_into_trial")
+    return clean.groupBy(ORG, ACTIVITY, *ORG_FACTS).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
+        F.count_if(d.between(0.0, 7.0)).alias("events_first_7_days"),
+        F.count_if(d.between(0.0, 14.0)).alias("events_first_14_days"),
+        F.count_if(F.col("event_within_trial")).alias("events_within_trial"),
+    )
+
+
+def day_totals(clean: DataFrame) -> DataFrame:
+    """Clean events summed to organisation, whole trial day and facts; unknown days are a group."""
+    day = trial_day_int(F.col("days_into_trial")).alias("trial_day_int")
+    return clean.groupBy(ORG, day, *ORG_FACTS).agg(
+        F.count(F.lit(1)).alias("event_count"), F.min("event_ts").alias("first_event_ts")
+    )
+
+
+def org_facts(totals: DataFrame) -> DataFrame:
+    """Each organisation's outcome and trial dates, from event or day totals.
 
     Per fact column, the value of the organisation's earliest row where it is set, ordered
     by event time with nulls last, then by the value itself.
     """
     combos = (
-        clean.where(F.col(ORG).isNotNull())
+        totals.where(F.col(ORG).isNotNull())
         .groupBy(ORG, *ORG_FACTS)
-        .agg(F.min("event_ts").alias("_first"))
+        .agg(F.min("first_event_ts").alias("_first"))
     )
     first = F.col("_first")
     picks = [
@@ -39,22 +59,20 @@ def org_facts(clean: DataFrame) -> DataFrame:
     return combos.groupBy(ORG).agg(*picks)
 
 
-def activity_rollup(clean: DataFrame) -> DataFrame:
+def activity_rollup(totals: DataFrame) -> DataFrame:
     """Per non-null organisation and activity (a null activity is its own group).
 
     Columns: event counts, first/last use, early-window counts and events within the trial.
     """
-    d = F.col("days_into_trial")
+    sums = ("events_first_7_days", "events_first_14_days", "events_within_trial")
     return (
-        clean.where(F.col(ORG).isNotNull())
+        totals.where(F.col(ORG).isNotNull())
         .groupBy(ORG, ACTIVITY)
         .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.min("event_ts").alias("first_event_ts"),
-            F.max("event_ts").alias("last_event_ts"),
-            F.count_if(d.between(0.0, 7.0)).alias("events_first_7_days"),
-            F.count_if(d.between(0.0, 14.0)).alias("events_first_14_days"),
-            F.count_if(F.col("event_within_trial")).alias("events_within_trial"),
+            F.sum("event_count").alias("event_count"),
+            F.min("first_event_ts").alias("first_event_ts"),
+            F.max("last_event_ts").alias("last_event_ts"),
+            *[F.sum(c).alias(c) for c in sums],
         )
     )
 
@@ -110,13 +128,13 @@ def org_activity_counts(rollup: DataFrame, facts: DataFrame, spec: TrialSpec) ->
     )
 
 
-def activity_names(clean: DataFrame) -> list[str]:
+def activity_names(totals: DataFrame) -> list[str]:
     """Distinct non-null activity names, sorted; they become the wide matrix's columns.
 
     The list is bounded by the product's vocabulary and is needed on the driver to declare
     the pivot's output schema.
     """
-    rows = clean.where(F.col(ACTIVITY).isNotNull()).select(ACTIVITY).distinct().collect()
+    rows = totals.where(F.col(ACTIVITY).isNotNull()).select(ACTIVITY).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

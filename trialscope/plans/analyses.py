@@ -13,32 +13,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.operators import drivers, forest, marts, metrics, rollups
+from trialscope.operators import drivers, forest, metrics, rollups
 from trialscope.plans.base import TrialData
 from trialscope.sources.storage import job_dir, write_parquet
 
 
 def _materialise(d: TrialData, out: str) -> TrialData:
-    """Store clean events, rollup, facts, summary, counts and marts once under ``out``;
-    return layers that read the stored copies."""
-    spark = d.spark
-
-    def store(name: str, df: DataFrame) -> DataFrame:
+    """Store each layer once under ``out``, built from those before it; return layers that
+    read the stored copies."""
+    layers: dict[str, DataFrame] = {}
+    for name in ("clean", "rollup", "facts", "orgs", "counts", "goals", "activation"):
         path = os.path.join(out, "layers", name)
-        write_parquet(df, path)
-        return spark.read.parquet(path)
-
-    stored = d.using(clean=store("clean", d.clean), rollup=store("rollup", d.rollup), facts=store("facts", d.facts))
-    stored = stored.using(
-        clean=stored.clean, rollup=stored.rollup, facts=stored.facts,
-        orgs=store("orgs", stored.orgs), counts=store("counts", stored.counts),
-    )
-    goals = store("goals", marts.mart_trial_goals(stored.counts, stored.spec, stored.as_of))
-    activation = store("activation", marts.mart_trial_activation(goals, stored.spec))
-    return stored.using(
-        clean=stored.clean, rollup=stored.rollup, facts=stored.facts, orgs=stored.orgs,
-        counts=stored.counts, goals=goals, activation=activation,
-    )
+        build = d.using(**layers)
+        write_parquet(getattr(build, name), path)
+        layers[name] = d.spark.read.parquet(path)
+        if name == "clean":
+            layers["totals"] = d.using(**layers).totals
+    return d.using(**layers)
 
 
 def _headline(section: str, one_row: DataFrame) -> DataFrame:
@@ -58,7 +49,7 @@ def product_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
     funnel, retention and bottlenecks; returns the headline figures."""
     out = job_dir(spark, "product_metrics_report", out_dir)
     d = _materialise(TrialData(spark, data_dir), out)
-    daily = metrics.daily_engagement(d.clean, d.orgs)
+    daily = metrics.daily_engagement(d.days, d.orgs)
     sections = _write_sections(
         spark,
         out,
@@ -79,7 +70,7 @@ def product_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
             "daily_checkpoints": metrics.daily_checkpoints(daily),
             "activation_funnel": metrics.activation_funnel(d.activation, d.spec),
             "engagement_depth": metrics.engagement_depth(d.counts),
-            "weekly_retention": metrics.weekly_retention(d.clean, d.orgs),
+            "weekly_retention": metrics.weekly_retention(d.days, d.orgs),
             "bottleneck_ranking": metrics.bottleneck_ranking(d.activation),
         },
     )
@@ -94,7 +85,7 @@ def conversion_driver_analysis(spark: SparkSession, data_dir: str, out_dir: str
     returns how many activities and goals test significant and the forest's AUC."""
     out = job_dir(spark, "conversion_driver_analysis", out_dir)
     d = _materialise(TrialData(spark, data_dir), out)
-    activities = rollups.activity_names(d.clean)
+    activities = rollups.activity_names(d.totals)
     features = forest.feature_table(d.rollup, d.orgs, activities)
     write_parquet(features, os.path.join(out, "layers", "features"))
     features = spark.read.parquet(os.path.join(out, "layers", "features"))

@@ -1,9 +1,9 @@
 """The layered model of one data folder, built lazily and shared within a query.
 
-Each property is a DataFrame defined once. The clean events are stored once per query in
-the shared checkpoint folder: the rollup, the organisation facts and the day counts each
-read them with different filters, which would otherwise repeat the parse and the
-de-duplication shuffle per branch. The stored copy also bounds what a lost executor costs.
+Each property is a DataFrame defined once. Events themselves are never stored: a query reads
+them once, sums them, and keeps only those totals in the shared checkpoint folder, where the
+rollup, the organisation facts and everything above them read them. The stored totals also
+bound what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -59,24 +59,32 @@ class TrialData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cut_lineage(cleaning.clean_events(self.raw))
+        return cleaning.clean_events(self.raw)
 
     @cached_property
     def stg(self) -> DataFrame:
         return cleaning.stage_events(self.clean, self.spec)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        return cut_lineage(rollups.event_totals(self.clean))
+
+    @cached_property
+    def days(self) -> DataFrame:
+        return cut_lineage(rollups.day_totals(self.clean))
+
     @cached_property
     def activities(self) -> DataFrame:
         """Every activity name of clean events, those without an organisation included."""
-        return self.clean.where(F.col(ACTIVITY).isNotNull()).select(ACTIVITY).distinct()
+        return self.totals.where(F.col(ACTIVITY).isNotNull()).select(ACTIVITY).distinct()
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return rollups.activity_rollup(self.clean)
+        return rollups.activity_rollup(self.totals)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return rollups.org_facts(self.clean)
+        return rollups.org_facts(self.totals)
 
     @cached_property
     def orgs(self) -> DataFrame:

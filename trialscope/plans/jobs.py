@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS, TrialSpec
 from trialscope.operators import checks, cleaning, marts, rollups
+from trialscope.plans.base import TrialData
 from trialscope.sources.storage import CSV_OPTIONS, cut_lineage, job_dir, run_dir, write_csv, write_parquet
 from trialscope.sources.tables import read_raw_events, read_spec
 
@@ -149,7 +150,8 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, spec: TrialSpec, out_dir:
     cleaning.stage_events(clean, spec).createOrReplaceTempView("stg_events")
 
     counts_path = os.path.join(staging, "int_org_activity_counts")
-    write_parquet(rollups.org_activity_counts(rollups.activity_rollup(clean), rollups.org_facts(clean), spec), counts_path)
+    totals = cut_lineage(rollups.event_totals(clean))
+    write_parquet(rollups.org_activity_counts(rollups.activity_rollup(totals), rollups.org_facts(totals), spec), counts_path)
     counts = spark.read.parquet(counts_path)
 
     scratch = run_dir(spark, "refresh_trial_marts")
@@ -173,7 +175,7 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, spec: TrialSpec, out_dir:
         "activity_counts_grain_check": checks.activity_counts_grain_check(counts),
         "goal_count_check": checks.goal_count_check(goals, spec, expected_goals),
         "activation_check": checks.activation_check(activation, expected_activation),
-        "mart_key_check": checks.mart_key_check({"mart_trial_goals": goals, "mart_trial_activation": activation}, clean),
+        "mart_key_check": checks.mart_key_check({"mart_trial_goals": goals, "mart_trial_activation": activation}, totals),
     }
     for name, df in results.items():
         write_parquet(df, os.path.join(out_dir, "checks", name))
@@ -187,13 +189,6 @@ def refresh_trial_marts(spark: SparkSession, data_dir: str, out_dir: str | None
     return refresh_marts(spark, read_raw_events(spark, data_dir), read_spec(spark, data_dir), out, as_of).activation
 
 
-def _model_layers(spark: SparkSession, data_dir: str, as_of=None):
-    spec = read_spec(spark, data_dir)
-    clean = cleaning.clean_events(read_raw_events(spark, data_dir))
-    counts = rollups.org_activity_counts(rollups.activity_rollup(clean), rollups.org_facts(clean), spec)
-    return spec, clean, counts
-
-
 def staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging view over the clean events: days to convert and one product module per event."""
     spec = read_spec(spark, data_dir)
@@ -204,41 +199,34 @@ def staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_activity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the organisation x activity model as a table and return it."""
-    _, _, counts = _model_layers(spark, data_dir)
     out = job_dir(spark, "org_activity_counts", out_dir)
-    write_parquet(counts, out)
+    write_parquet(TrialData(spark, data_dir).counts, out)
     return spark.read.parquet(out)
 
 
 def mart_trial_goals(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Build, key-check and publish the goals mart; returns the published table."""
-    spec, _, counts = _model_layers(spark, data_dir)
     out = job_dir(spark, "mart_trial_goals", out_dir)
-    return publish_keyed(marts.mart_trial_goals(counts, spec, as_of), out, run_dir(spark, "mart_trial_goals"))
+    return publish_keyed(TrialData(spark, data_dir, as_of=as_of).goals, out, run_dir(spark, "mart_trial_goals"))
 
 
 def mart_trial_activation(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Build, key-check and publish the activation mart; returns the published table."""
-    spec, _, counts = _model_layers(spark, data_dir)
-    activation = marts.mart_trial_activation(marts.mart_trial_goals(counts, spec, as_of), spec)
     out = job_dir(spark, "mart_trial_activation", out_dir)
-    return publish_keyed(activation, out, run_dir(spark, "mart_trial_activation"))
+    return publish_keyed(TrialData(spark, data_dir, as_of=as_of).activation, out, run_dir(spark, "mart_trial_activation"))
 
 
 def org_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per organisation: outcome, trial dates, volume, breadth and durations."""
-    clean = cleaning.clean_events(read_raw_events(spark, data_dir))
-    return rollups.org_summary(rollups.activity_rollup(clean), rollups.org_facts(clean))
+    return TrialData(spark, data_dir).orgs
 
 
 # --- feature matrix --------------------------------------------------------------------
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec = read_spec(spark, data_dir, rules=False)
-    clean = cleaning.clean_events(read_raw_events(spark, data_dir))
-    rollup = rollups.activity_rollup(clean)
-    return rollups.org_feature_matrix(rollup, rollups.org_facts(clean), spec, rollups.activity_names(clean))
+    d = TrialData(spark, data_dir, spec=read_spec(spark, data_dir, rules=False))
+    return rollups.org_feature_matrix(d.rollup, d.facts, d.spec, rollups.activity_names(d.totals))
 
 
 def org_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ def trial_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key health of both marts and the events that no mart row can represent."""
     d = TrialData(spark, data_dir)
-    return checks.mart_key_check({"mart_trial_goals": d.goals, "mart_trial_activation": d.activation}, d.clean)
+    return checks.mart_key_check({"mart_trial_goals": d.goals, "mart_trial_activation": d.activation}, d.totals)
 
 
 def activity_counts_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def activity_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity adoption from distinct-count sketches, for very large logs."""
-    return metrics.approx_activity_adoption(TrialData(spark, data_dir).clean)
+    return metrics.approx_activity_adoption(TrialData(spark, data_dir).raw)
 
 
 def conversion_by_activity(spark: SparkSession, data_dir: str, min_orgs: int = 10) -> DataFrame:
@@ -208,26 +208,25 @@ def approx_engagement_depth(spark: SparkSession, data_dir: str, min_orgs: int =
 
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per organisation on trial days 0-30, converters against non-converters."""
-    d = TrialData(spark, data_dir)
-    return metrics.daily_engagement(d.clean, d.orgs)
+    days = TrialData(spark, data_dir).days
+    return metrics.daily_engagement(days, rollups.org_facts(days))
 
 
 def daily_checkpoints(spark: SparkSession, data_dir: str, days: Sequence[int] = (0, 1, 3, 7, 14, 21, 28, 30)) -> DataFrame:
     """Daily engagement at chosen trial days, outcomes side by side."""
-    d = TrialData(spark, data_dir)
-    return metrics.daily_checkpoints(metrics.daily_engagement(d.clean, d.orgs), days)
+    return metrics.daily_checkpoints(daily_engagement(spark, data_dir), days)
 
 
 def weekly_retention(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
     """Share of organisations active in each of the first trial weeks, by outcome."""
-    d = TrialData(spark, data_dir)
-    return metrics.weekly_retention(d.clean, d.orgs, weeks)
+    days = TrialData(spark, data_dir).days
+    return metrics.weekly_retention(days, rollups.org_facts(days), weeks)
 
 
 def cohort_weekly_retention(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
     """Weekly retention per trial-start month."""
-    d = TrialData(spark, data_dir)
-    return metrics.cohort_weekly_retention(d.clean, d.orgs, weeks)
+    days = TrialData(spark, data_dir).days
+    return metrics.cohort_weekly_retention(days, rollups.org_facts(days), weeks)
 
 
 # --- time to convert and distributions -------------------------------------------------
@@ -318,7 +317,7 @@ def top_depth_activities(spark: SparkSession, data_dir: str, k: int = 12) -> Dat
 
 def _forest_inputs(spark: SparkSession, data_dir: str):
     d = TrialData(spark, data_dir)
-    activities = rollups.activity_names(d.clean)
+    activities = rollups.activity_names(d.totals)
     return forest.feature_table(d.rollup, d.orgs, activities), activities
 
 

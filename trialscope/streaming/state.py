@@ -115,8 +115,8 @@ class BucketedTrialState:
         clean = cut_lineage(cleaning.add_trial_context(merged))
         self._write(clean, "clean", version)
 
-        events = clean.drop("bucket")
-        counts = rollups.org_activity_counts(rollups.activity_rollup(events), rollups.org_facts(events), self.spec)
+        totals = cut_lineage(rollups.event_totals(clean))
+        counts = rollups.org_activity_counts(rollups.activity_rollup(totals), rollups.org_facts(totals), self.spec)
         with_bucket = lambda df: df.withColumn("bucket", bucket_of(F.col(ORG), self.buckets))
         self._write(with_bucket(counts), "counts", version)
 
