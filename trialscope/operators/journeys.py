@@ -158,6 +158,27 @@ def trial_outreach_list(clean: DataFrame, facts: DataFrame, spec: TrialSpec, as_
     )
 
 
+def daily_trial_monitor(dates: DataFrame, facts: DataFrame, times: DataFrame, spec: TrialSpec) -> DataFrame:
+    """Per calendar date with a running trial: trials open, begun, in use, newly activated and converting.
+
+    ``dates`` lists the organisations' dates with events, ``times`` when they met each goal.
+    """
+    begin, end = F.to_date("trial_start"), F.to_date("trial_end")
+    converted_on = F.when(F.col("converted"), F.to_date("converted_at"))
+    orgs = facts.select(ORG, begin.alias("_begin"), end.alias("_end"), converted_on.alias("_converted_on")).where("_begin <= _end")
+    days = orgs.withColumn("date", F.explode(F.sequence("_begin", "_end"))).groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_open"), F.count_if(F.col("date") == F.col("_begin")).alias("n_started"),
+        F.count_if(F.col("date") == F.col("_converted_on")).alias("n_converted"),
+    )
+    per_org = times.groupBy(ORG).agg(F.count(F.lit(1)).alias("_met"), F.to_date(F.max("completed_at")).alias("date"))
+    activated = per_org.where(F.col("_met") == len(spec.goals))
+    during = lambda rows, name: rows.join(orgs, ORG).where(F.col("date").between(F.col("_begin"), F.col("_end"))).groupBy("date").agg(F.count(F.lit(1)).alias(name))
+    out = days.join(during(dates.select(ORG, "date").distinct(), "n_active"), "date", "left").join(during(activated, "n_activated"), "date", "left")
+    return out.na.fill(0, ["n_active", "n_activated"]).select(
+        "date", "n_open", "n_started", "n_active", safe_div(F.col("n_active"), F.col("n_open")).alias("active_share"), "n_activated", "n_converted"
+    )
+
+
 # --- experiments -----------------------------------------------------------------------
 
 

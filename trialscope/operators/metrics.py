@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from trialscope.config import ACTIVITY, FUNNEL_STAGE_LABELS, ORG, TrialSpec
 from trialscope.functions.binning import equal_width_bins, unit_bins
@@ -633,3 +634,14 @@ def conversion_timing(orgs: DataFrame) -> DataFrame:
             "median_days_after_trial_end",
         )
     )
+
+
+def tidy(report: DataFrame, section: int, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """A report in long form: one row for each of its rows and numeric columns outside ``keys``.
+
+    ``dimension`` joins the key values with a comma; it is empty for a report without keys.
+    """
+    numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in numbers]))
+    dimension = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    return report.select(F.lit(section).alias("section"), F.lit(name).alias("report"), dimension.alias("dimension"), values)

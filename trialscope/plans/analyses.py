@@ -9,13 +9,15 @@ writes each section as its own table and returns a long summary of headline figu
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialscope.config import ACTIVITY
 from trialscope.operators import drivers, forest, metrics, rollups
 from trialscope.plans.base import TrialData
-from trialscope.sources.storage import job_dir, write_parquet
+from trialscope.sources.storage import cut_lineage, job_dir, write_parquet
 
 
 def _materialise(d: TrialData, out: str) -> TrialData:
@@ -80,6 +82,31 @@ def product_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return summary
 
 
+def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All product metrics in one table: ``section, report, dimension, metric, value``."""
+    d = TrialData(spark, data_dir)
+    d = d.using(totals=d.totals, days=d.days, orgs=cut_lineage(d.orgs), counts=cut_lineage(d.counts), rollup=cut_lineage(d.rollup))
+    d = d.using(**{name: getattr(d, name) for name in ("totals", "days", "orgs", "counts", "rollup")}, goals=cut_lineage(d.goals))
+    activation = cut_lineage(d.activation)
+    reports = [
+        (1, "conversion_rate", (), metrics.conversion_rate(d.orgs)),
+        (1, "cohort_conversion", ("month",), metrics.cohort_conversion(d.orgs)),
+        (2, "activation_kpis", (), metrics.activation_kpis(activation, d.orgs)),
+        (2, "goal_completion", ("goal",), metrics.goal_completion(d.goals, d.spec)),
+        (3, "module_adoption", ("module",), metrics.module_adoption(d.rollup, d.orgs, d.spec, d.activities)),
+        (4, "time_to_convert_stats", (), metrics.time_to_convert_stats(d.orgs)),
+        (4, "conversion_milestones", ("day",), metrics.conversion_milestones(d.orgs)),
+        (5, "daily_engagement", ("converted", "trial_day_int"), metrics.daily_engagement(d.days, d.orgs)),
+        (6, "activation_funnel", ("stage",), metrics.activation_funnel(activation, d.spec)),
+        (6, "goals_completed_by_outcome", ("goals_completed_count",), metrics.goals_completed_by_outcome(d.goals)),
+        (7, "engagement_depth", (ACTIVITY,), metrics.engagement_depth(d.counts)),
+        (8, "weekly_retention", ("converted", "week"), metrics.weekly_retention(d.days, d.orgs)),
+        (9, "bottleneck_ranking", ("first_incomplete_goal",), metrics.bottleneck_ranking(activation)),
+        (9, "conversion_by_goals_completed", ("goals_completed_count",), metrics.conversion_by_goals_completed(d.goals)),
+    ]
+    return reduce(DataFrame.unionByName, [metrics.tidy(rows, section, name, keys) for section, name, keys, rows in reports])
+
+
 def conversion_driver_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlations, Yates tests, tier conversion, goal tests and the balanced forest;
     returns how many activities and goals test significant and the forest's AUC."""
