@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialscope.llm.text import read_table, stored
+from trialscope.llm.text import read_table, slices, stored
 
 SEQUENCE = 2048
 #: The id that ends every document.
@@ -136,7 +136,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "
     def tokenise(batches):
         encoder, at = Encoder(ranks.value), 0
         width = array(encoder.kind).itemsize
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.document(t) for t in batch["text"]]
             sizes = np.array([len(i) // width for i in ids], dtype=np.int64)
             before = at + np.cumsum(sizes) - sizes
@@ -151,7 +151,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "
     placed = laid.join(F.broadcast(sums), "part").select("id", (F.col("base") + F.col("at")).alias("at"), "n", "ids")
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, at, n, ids in zip(batch["id"], batch["at"], batch["n"], batch["ids"]):
                 ids = np.frombuffer(ids, dtype=f"<u{len(ids) // n}").astype("<u4")
