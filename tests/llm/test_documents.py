@@ -130,14 +130,28 @@ def test_every_token_is_packed_once(spark, texts):
 def test_language_model_is_a_distribution_over_words(spark, texts):
     docs = table(spark, texts)
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.lit(False).alias("held"))
-    counts, totals = language_model.train(stored(language_model._chunks(rows, 8, "bigint"), "test-chunks"))
-    mass, parents, back = np.zeros(language_model.CONTEXTS), 0.0, None
+    counts, totals = language_model.train(stored(language_model._chunks(rows, 8, "bigint"), "test-chunks"), 8)
+    mass, share, parents = Counter(), {}, 0.0
     for row in counts.toPandas().itertuples():
         v = language_model._opened(row)
-        own, parent, back = language_model.probabilities(row.bucket, v, totals)
-        mass += np.bincount(v["context"], weights=own - back[v["context"]] * parent[v["word"]], minlength=len(mass))
+        own, parent, back = language_model.probabilities(v, totals)
+        for context, p in zip(v["contexts"][v["context"]], own - back[v["context"]] * parent[v["word"]]):
+            mass[context] += p
+        for context, p in zip(v["contexts"], back):
+            assert share.setdefault(context, p) == p
         parents += parent[:-1].sum()
-    assert mass + back * (parents + parent[-1]) == pytest.approx(1.0)
+    assert set(share) == {xxhash.xxh64_intdigest(w) for t in texts for w in [*(t or "").encode().lower().split(), b""]}
+    assert [mass[c] + share[c] * (parents + parent[-1]) for c in share] == pytest.approx([1.0] * len(share))
+
+
+def test_language_model_learns_what_follows_each_long_word(spark):
+    """Made up: in every other text each word has one successor; the rest hold the same words shuffled."""
+    rng = random.Random(6)
+    chain = [f"longword{i}" for i in range(50)]
+    texts = [" ".join(chain if i % 2 else rng.sample(chain, len(chain))) for i in range(200)]
+    rows = [r for r in language_model.score_texts(table(spark, texts)).collect() if r["held_out"]]
+    ordered, shuffled = ([r["score"] / r["n_tokens"] for r in rows if r["doc_id"] % 2 == odd] for odd in (1, 0))
+    assert min(ordered) > max(shuffled) + 0.5
 
 
 def test_language_model_counts_and_base_score(spark, texts):

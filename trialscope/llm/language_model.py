@@ -1,14 +1,16 @@
 """Score texts by a hierarchical Pitman-Yor language model.
 
-Every context is a restaurant whose customers are the words seen in it and whose tables each serve
-one word. Opening a table sends a customer to the parent restaurant, which all contexts share; the
-parent's tables draw from a uniform choice of all known words and one unknown. The context of a word
-is the nearest earlier word of at most three bytes, mostly a function word, hashed to one of 63.
+Every distinct word is a context with a restaurant of its own, whose customers are the words seen
+right after it and whose tables each serve one word; a text begins in the context of an end. Opening
+a table sends a customer to the parent restaurant, which all contexts share; the parent's tables draw
+from a uniform choice of all known words and one unknown.
 
 Seating is sampled by Gibbs: given everything else, the number of tables of a word in a restaurant is
-drawn anew. Words interact only through the restaurants' totals, so words are dealt out by hash and
-the totals are exchanged between passes. Probabilities are linear in the seating, so the mean seating
-of several samples gives the mean predictive probability, and sums over all words stay at one.
+drawn anew. Words are dealt out by hash, with the counts of what they follow. Whole restaurants are
+seated elsewhere, dealt out by the hash of their context: a word that came once has one table, so only
+repeated pairs travel, with the word's chance in the parent. Then the parent is seated by word.
+Probabilities are linear in the seating, so the mean seating of several samples gives the mean
+predictive probability, and sums over all words stay at one.
 
 Texts are read once, in chunks: a chunk lists each of its distinct words once, with the documents that
 use it, which is what gets shuffled, and never one row per token.
@@ -16,8 +18,6 @@ use it, which is what gets shuffled, and never one row per token.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.text import ascii_words, fold, read_table, stored
 
-CONTEXTS = 64
-SHORT = 3
 FOLDS = 10
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 4
@@ -55,24 +53,19 @@ def _encode(chunk: int, ids: list, held: list, docs: list[np.ndarray], known: _I
     """One row for the documents of a chunk, then one per bucket of its distinct words."""
     lengths = np.array([len(d) for d in docs])
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in known), dtype=np.uint64, count=len(known))
-    short = np.fromiter((1 + zlib.crc32(w) % (CONTEXTS - 1) if 0 < len(w) <= SHORT else 0 for w in known), dtype=np.uint8, count=len(known))
     order = np.argsort(hashes)
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
     tokens = np.concatenate(docs)
-    starts = np.cumsum(lengths) - lengths
-    classes = np.concatenate([[0], short[tokens][:-1]])  # of the word before
-    classes[starts] = 0
-    last = np.where(classes > 0, np.arange(len(tokens)), 0)
-    last[starts] = starts
-    pair = rank[tokens] * CONTEXTS + classes[np.maximum.accumulate(last)]
+    # every text ends with END, so what comes before a text's first word is an END too
+    pair = rank[tokens] * len(known) + rank[np.roll(tokens, 1)]
     number = np.repeat(np.arange(len(docs)) | np.where(held, _HELD, 0), lengths).astype("<u2")
     by_pair = np.argsort(pair, kind="stable")
     pair, number = pair[by_pair], number[by_pair]
     first = np.flatnonzero(np.diff(pair, prepend=-1))
     sizes = np.diff(first, append=len(pair))
     trained = np.add.reduceat((number < _HELD).astype(np.int64), first)
-    word, hashes = pair[first] // CONTEXTS, hashes[order]
+    word, context, hashes = pair[first] // len(known), pair[first] % len(known), hashes[order]
     edges = np.searchsorted(hashes, np.arange(buckets + 1, dtype=object) * ((1 << 64) // buckets), side="left") if buckets > 1 else [0, len(hashes)]
     edges[-1] = len(hashes)
     at_pair, at_token = np.searchsorted(word, edges), np.append(first, len(pair))
@@ -80,9 +73,9 @@ def _encode(chunk: int, ids: list, held: list, docs: list[np.ndarray], known: _I
     for b in range(buckets):
         lo, hi = at_pair[b], at_pair[b + 1]
         if lo < hi:
-            width = np.bincount(word[lo:hi] - edges[b], minlength=edges[b + 1] - edges[b]).astype(np.uint8)
+            width = np.bincount(word[lo:hi] - edges[b], minlength=edges[b + 1] - edges[b]).astype("<u4")
             yield {"chunk": chunk, "bucket": b, "ids": None, **_pack(
-                words=hashes[edges[b] : edges[b + 1]], width=width, context=(pair[first[lo:hi]] % CONTEXTS).astype(np.uint8),
+                words=hashes[edges[b] : edges[b + 1]], width=width, context=hashes[context[lo:hi]],
                 trained=trained[lo:hi].astype("<u4"), used=sizes[lo:hi].astype("<u4"), users=number[at_token[lo] : at_token[hi]])}
 
 
@@ -112,15 +105,26 @@ def _chunks(docs: DataFrame, buckets: int, id_type: str) -> DataFrame:
 
 
 def _merged(rows: pd.DataFrame) -> dict[str, np.ndarray]:
-    """Training counts of a bucket's words and of their contexts, over all of the given rows."""
+    """Training counts of a bucket's words by context, and all contexts that its words are looked up in."""
     join = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
-    words, width, context, n = join("words", "<u8"), join("width", "u1"), join("context", "u1"), join("trained", "<u4")
-    known, place = np.unique(words, return_inverse=True)
-    key = np.repeat(place.astype(np.int64), width) * CONTEXTS + context
+    known, place = np.unique(join("words", "<u8"), return_inverse=True)
+    contexts, spot = np.unique(join("context", "<u8"), return_inverse=True)
+    n = join("trained", "<u4")
+    key = np.repeat(place.astype(np.int64), join("width", "<u4")) * len(contexts) + spot
     pairs, at = np.unique(key[n > 0], return_inverse=True)
-    count = np.bincount(at, weights=n[n > 0], minlength=len(pairs))
-    used, word = np.unique(pairs // CONTEXTS, return_inverse=True)
-    return {"words": known[used], "word": word, "context": pairs % CONTEXTS, "count": count.astype(np.int64)}
+    count = np.bincount(at, weights=n[n > 0], minlength=len(pairs)).astype(np.int64)
+    used, word = np.unique(pairs // len(contexts), return_inverse=True)
+    context = pairs % len(contexts)
+    return {
+        "words": known[used], "contexts": contexts, "word": word, "context": context, "count": count,
+        "lone": np.bincount(word[count == 1], minlength=len(used)), "party": word[_parties(context, count)],
+    }
+
+
+def _parties(context: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Pairs with several customers, by context: those whose tables have to be drawn."""
+    many = np.flatnonzero(count > 1)
+    return many[np.argsort(context[many], kind="stable")]
 
 
 def _stirling(discount: float) -> np.ndarray:
@@ -158,90 +162,137 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, way
     return tables
 
 
-def seat(bucket: int, v: dict[str, np.ndarray], totals: dict) -> dict[str, np.ndarray]:
-    """Mean numbers of tables over the samples: by word and context, and by word in the parent."""
-    rng = np.random.default_rng(bucket + 1)
-    n, (inner, outer) = len(v["words"]), totals["discounts"]
-    ways = _stirling(inner), _stirling(outer)
-    customers = np.bincount(v["word"], minlength=n).astype(np.int64)
-    tables, top = np.zeros(len(v["word"])), np.zeros(n)
-    parent_tables, mean_customers = np.ones(n), np.zeros(n)
-    fresh = (STRENGTH + outer * totals["parent_tables"]) / totals["types"]
-    for sweep in range(BURN_IN + SAMPLES):
-        parent = (customers - outer * parent_tables + fresh) / (STRENGTH + totals["tables"].sum())
-        opening = (STRENGTH + inner * totals["tables"][v["context"]]) * parent[v["word"]]
-        now = draw_tables(v["count"], opening, inner, ways[0], rng)
-        customers = np.bincount(v["word"], weights=now, minlength=n).astype(np.int64)
-        parent_tables = draw_tables(customers, np.full(n, fresh), outer, ways[1], rng)
-        if sweep >= BURN_IN:
-            tables += now / SAMPLES
-            top += parent_tables / SAMPLES
-            mean_customers += customers / SAMPLES
-    return {"tables": tables, "customers": mean_customers, "parent_tables": top}
-
-
 def _totals(words: DataFrame, step) -> np.ndarray:
     """Sum over all buckets of the vector that ``step`` makes of one bucket's counts."""
 
     def measure(batches):
         for batch in batches:
             for row in batch.itertuples():
-                v = step(row.bucket, _opened(row))
+                v = step(_opened(row))
                 yield pd.DataFrame({"i": np.arange(len(v)), "x": v})
 
     rows = words.mapInPandas(measure, "i int, x double").groupBy("i").agg(F.sum("x")).collect()
     return np.array([x for _, x in sorted(map(tuple, rows))])
 
 
-_KINDS = {"words": "<u8", "word": "<u4", "context": "u1", "count": "<u4"}
+#: Of a bucket's words: hashes, contexts, pairs of both, words' lone customers, and the words of _parties.
+_COUNTS = {"words": "<u8", "contexts": "<u8", "word": "<u4", "context": "<u4", "count": "<u4", "lone": "<u4", "party": "<u4"}
+#: Sums over all samples: tables of each context, of each of _parties, and of each word in the parent.
+_SEATING = {"customers": "<u4", "seated": "<u8", "tables": "<u8", "parent_tables": "<u8"}
+_KINDS = _COUNTS | _SEATING
 
 
 def _opened(row) -> dict[str, np.ndarray]:
-    v = {k: np.frombuffer(getattr(row, k), dtype=kind) for k, kind in _KINDS.items()}
-    return {k: x if k == "words" else x.astype(np.int64) for k, x in v.items()}
+    v = {k: np.frombuffer(getattr(row, k), dtype=kind) for k, kind in _KINDS.items() if k in row._fields}
+    return {k: x if k in ("words", "contexts") else x.astype(np.int64) for k, x in v.items()}
+
 
+def _columns(kinds: dict) -> str:
+    return ", ".join(f"{k} binary" for k in kinds)
 
-def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
-    """Counts by bucket, and the totals and discounts that the words share."""
+
+def _seat_contexts(words: DataFrame, totals: dict, buckets: int) -> DataFrame:
+    """``bucket, part, customers, seated, tables``: restaurants seated whole, told to each bucket that asks."""
+    inner, outer = totals["discounts"]
+    fresh = (STRENGTH + outer * totals["parent_tables"]) / totals["types"]
+
+    def ask(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                v = _opened(row)
+                size = len(v["contexts"])
+                parent = (np.bincount(v["word"], minlength=len(v["words"])) - outer + fresh) / (STRENGTH + totals["tables"])
+                alone = np.bincount(v["context"][v["count"] == 1], minlength=size)
+                order = _parties(v["context"], v["count"])
+                context = v["context"][order]
+                part = (v["contexts"] >> np.uint64(32)).astype(np.int64) * buckets >> 32
+                edges = np.searchsorted(part, np.arange(buckets + 1))
+                at = np.searchsorted(context, edges)
+                for k in np.unique(part):
+                    lo, hi, pairs = edges[k], edges[k + 1], slice(at[k], at[k + 1])
+                    yield pd.DataFrame([{"part": k, "bucket": row.bucket, **_pack(
+                        contexts=v["contexts"][lo:hi], alone=alone[lo:hi].astype("<u4"), context=(context[pairs] - lo).astype("<u4"),
+                        count=v["count"][order[pairs]].astype("<u4"), parent=parent[v["word"][order[pairs]]].astype("<f4"))}])
+
+    def seat(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("bucket")
+        rng, ways = np.random.default_rng(int(rows["part"].iloc[0]) + 1), _stirling(inner)
+        join = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
+        ends, pair_ends = (np.cumsum([0, *(len(x) // width for x in rows[name])]) for name, width in (("contexts", 8), ("context", 4)))
+        contexts, spot = np.unique(join("contexts", "<u8"), return_inverse=True)
+        at = spot[join("context", "<u4") + np.repeat(ends[:-1], np.diff(pair_ends))]
+        count, parent = join("count", "<u4").astype(np.int64), join("parent", "<f4").astype(float)
+        alone = np.bincount(spot, weights=join("alone", "<u4"), minlength=len(contexts))
+        now, tables = np.ones(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
+        for sweep in range(BURN_IN + SAMPLES):
+            total = alone + np.bincount(at, weights=now, minlength=len(contexts))
+            now = draw_tables(count, (STRENGTH + inner * total[at]) * parent, inner, ways, rng)
+            if sweep >= BURN_IN:
+                tables += now
+        customers = (alone + np.bincount(at, weights=count, minlength=len(contexts))).astype("<u4")
+        seated = (SAMPLES * alone + np.bincount(at, weights=tables, minlength=len(contexts))).astype("<u8")
+        return pd.DataFrame([
+            {"bucket": bucket, "part": rows["part"].iloc[0], **_pack(customers=customers[spot[a:b]], seated=seated[spot[a:b]], tables=tables[c:d].astype("<u8"))}
+            for bucket, a, b, c, d in zip(rows["bucket"], ends, ends[1:], pair_ends, pair_ends[1:])
+        ])
+
+    asked = words.select("bucket", "words", "contexts", "word", "context", "count")
+    asked = asked.mapInPandas(ask, "part int, bucket int, " + _columns(dict.fromkeys(["contexts", "alone", "context", "count", "parent"])))
+    return asked.groupBy("part").applyInPandas(seat, "bucket int, part int, customers binary, seated binary, tables binary")
+
+
+def train(chunks: DataFrame, buckets: int) -> tuple[DataFrame, dict]:
+    """Counts and seating by bucket, and the totals and discounts that all words share."""
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         v = _merged(rows)
-        return pd.DataFrame([{"bucket": rows["bucket"].iloc[0], **_pack(**{k: v[k].astype(kind) for k, kind in _KINDS.items()})}])
+        return pd.DataFrame([{"bucket": rows["bucket"].iloc[0], **_pack(**{k: v[k].astype(kind) for k, kind in _COUNTS.items()})}])
 
-    schema = "bucket int, " + ", ".join(f"{k} binary" for k in _KINDS)
     words = chunks.where("bucket >= 0").select("bucket", "words", "width", "context", "trained")
-    words = stored(words.groupBy("bucket").applyInPandas(merge, schema), "language-model-counts")
+    words = stored(words.groupBy("bucket").applyInPandas(merge, "bucket int, " + _columns(_COUNTS)), "language-model-counts")
 
-    def survey(_, v):
+    def survey(v):
         spread = np.bincount(v["word"], minlength=len(v["words"]))
-        head = [len(v["words"]), (v["count"] == 1).sum(), (v["count"] == 2).sum(), (spread == 1).sum(), (spread == 2).sum()]
-        return np.concatenate([head, np.bincount(v["context"], minlength=CONTEXTS), np.bincount(v["context"], weights=v["count"], minlength=CONTEXTS)])
+        return np.array([len(v["words"]), (v["count"] == 1).sum(), (v["count"] == 2).sum(), (spread == 1).sum(), (spread == 2).sum(), len(v["count"]), v["count"].sum()])
 
-    seen = _totals(words, survey)
-    seen = seen if len(seen) else np.zeros(5 + 2 * CONTEXTS)
+    seen = _totals(words.select("words", "word", "count"), survey)
+    seen = seen if len(seen) else np.zeros(7)
     discount = lambda once, twice: float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95))
     totals = {
-        "types": seen[0] + 1, "discounts": (discount(*seen[1:3]), discount(*seen[3:5])), "parent_tables": seen[0],
-        "tables": seen[5 : 5 + CONTEXTS], "customers": seen[5 + CONTEXTS :],
+        "types": seen[0] + 1, "discounts": (discount(*seen[1:3]), discount(*seen[3:5])),
+        "parent_tables": seen[0], "tables": seen[5], "customers": seen[6],
     }
 
-    def resum(bucket, v, given=totals):
-        s = seat(bucket, v, given)
-        return np.append(np.bincount(v["context"], weights=s["tables"], minlength=CONTEXTS), s["parent_tables"].sum())
-
-    seen = _totals(words, resum)
-    return words, {**totals, "seated": seen if len(seen) else np.zeros(CONTEXTS + 1)}
-
-
-def probabilities(bucket: int, v: dict, totals: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def seat_parent(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        row, right = next(left.itertuples()), right.sort_values("part")
+        v, outer = _opened(row), totals["discounts"][1]
+        told = {k: b"".join(right[k]) for k in ("customers", "seated", "tables")}
+        tables = np.frombuffer(told["tables"], "<u8")
+        customers = SAMPLES * v["lone"] + np.bincount(v["party"], weights=tables, minlength=len(v["lone"])).astype(np.int64)
+        fresh = np.full(len(customers), (STRENGTH + outer * totals["parent_tables"]) / totals["types"])
+        rng, ways, drawn = np.random.default_rng(row.bucket + 1), _stirling(outer), np.zeros(len(customers), dtype=np.int64)
+        for sample in range(SAMPLES):  # whole customers whose mean is that of the samples
+            drawn += draw_tables((customers + sample) // SAMPLES, fresh, outer, ways, rng)
+        return pd.DataFrame([{"bucket": row.bucket, **told, **_pack(parent_tables=drawn.astype("<u8"))}])
+
+    seating = words.select("bucket", "lone", "party").groupBy("bucket").cogroup(_seat_contexts(words, totals, buckets).groupBy("bucket"))
+    seating = stored(seating.applyInPandas(seat_parent, "bucket int, " + _columns(_SEATING)), "language-model-seating")
+    lone = _totals(words.select("lone"), lambda v: np.array([v["lone"].sum()]))
+    seen = _totals(seating.select("tables", "parent_tables"), lambda v: np.array([v["tables"].sum(), v["parent_tables"].sum()]) / SAMPLES)
+    seated = (lone[0] + seen[0], seen[1]) if len(seen) else (0.0, 0.0)
+    return words.drop("lone", "party").join(seating, "bucket"), {**totals, "seated": seated}
+
+
+def probabilities(v: dict, totals: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Predictive probabilities: of known pairs; of words in the parent, the unknown last; and each context's share for the parent."""
-    s, (inner, outer) = seat(bucket, v, totals), totals["discounts"]
-    tables, parent_tables = totals["seated"][:-1], totals["seated"][-1]
-    fresh = (STRENGTH + outer * parent_tables) / totals["types"]
-    parent = np.append(s["customers"] - outer * s["parent_tables"], 0) + fresh
-    parent /= STRENGTH + tables.sum()
-    back = (STRENGTH + inner * tables) / (STRENGTH + totals["customers"])
-    own = (v["count"] - inner * s["tables"]) / (STRENGTH + totals["customers"][v["context"]])
+    (inner, outer), (all_tables, parent_tables) = totals["discounts"], totals["seated"]
+    tables = np.ones(len(v["count"]))
+    tables[_parties(v["context"], v["count"])] = v["tables"] / SAMPLES
+    customers = np.bincount(v["word"], weights=tables, minlength=len(v["words"]))
+    parent = np.append(customers - outer * v["parent_tables"] / SAMPLES, 0) + (STRENGTH + outer * parent_tables) / totals["types"]
+    parent /= STRENGTH + all_tables
+    back = (STRENGTH + inner * v["seated"] / SAMPLES) / (STRENGTH + v["customers"])
+    own = (v["count"] - inner * tables) / (STRENGTH + v["customers"][v["context"]])
     return own + back[v["context"]] * parent[v["word"]], parent, back
 
 
@@ -256,8 +307,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), (fold(F.col(id_col), FOLDS) == 0).alias("held"))
     buckets = max(64, rows.count() // 4000)
     chunks = stored(_chunks(rows, buckets, id_type), "language-model-chunks")
-    words, totals = train(chunks)
-    n, types = float(totals["customers"].sum()), totals["types"]
+    words, totals = train(chunks, buckets)
+    n, types = float(totals["customers"]), totals["types"]
 
     # a bucket with very frequent words is looked up in several groups, each of a share of the chunks
     sizes = chunks.where("bucket >= 0").groupBy("bucket").agg(F.sum(F.length("users")).alias("size"))
@@ -270,19 +321,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     def look_up(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left):
             return pd.DataFrame({"chunk": [], "docs": [], "sums": []})
-        bucket, v = next(right.itertuples()).bucket, _opened(next(right.itertuples()))
-        own, parent, back = probabilities(bucket, v, totals)
-        keys = v["word"] * CONTEXTS + v["context"]
+        v = _opened(next(right.itertuples()))
+        own, parent, back = probabilities(v, totals)
+        keys = v["word"] * len(v["contexts"]) + v["context"]
         counts = np.append(np.bincount(v["word"], weights=v["count"], minlength=len(v["words"])), 0)
         base = np.log10((counts + 0.1) / (n + 0.1 * (types)))
         out = []
         for row in left.itertuples():
-            hashes, width = np.frombuffer(row.words, "<u8"), np.frombuffer(row.width, "u1")
-            context = np.frombuffer(row.context, "u1").astype(np.int64)
+            hashes, width = np.frombuffer(row.words, "<u8"), np.frombuffer(row.width, "<u4")
+            context = np.searchsorted(v["contexts"], np.frombuffer(row.context, "<u8"))
             at = np.searchsorted(v["words"], hashes)
             at[(at == len(v["words"])) | (np.append(v["words"], 0)[at] != hashes)] = len(v["words"])
             word = np.repeat(at, width)
-            key = word * CONTEXTS + context
+            key = word * len(v["contexts"]) + context
             spot = np.searchsorted(keys, key)
             hit = np.append(keys, -1)[spot] == key
             p = np.where(hit, np.append(own, 1)[np.where(hit, spot, len(own))], back[context] * parent[word])
