@@ -109,6 +109,8 @@ def test_every_token_is_packed_once(spark, texts):
 
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     odd = [*texts, "a  b\n\n c", "don't STOP 12345 ...!", "日本語 текст 🙂", " x"]
+    # made up: scraped texts that hold the vocabulary's own end marker
+    odd += ["a<|endoftext|>b", "one\n <|endoftext|> two <|endoftext|>", "<|endoftext|><|endoftext|>  x <|endoftext|", "it's\n\n<|endoftext|>"]
     pieces = packing.pack(table(spark, odd), packing.default_vocabulary(), with_ids=True).collect()
     ids, used = {}, {}
     for r in sorted(pieces, key=lambda r: (r["doc_id"], r["start"])):

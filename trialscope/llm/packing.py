@@ -9,6 +9,7 @@ the very last sequence has padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -34,14 +35,18 @@ CACHED_WORDS = 200_000
 
 
 class Encoder(dict):
-    """Text to token ids as packed bytes; remembers the ids of up to CACHED_WORDS words."""
+    """Text to token ids as packed bytes; remembers the ids of up to CACHED_WORDS words.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    ``added`` tokens stand for themselves wherever a text has them, and split it before all else.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
         super().__init__()
-        self.kind = "H" if max(ranks.values()) < 1 << 16 else "I"
-        self.encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.kind = "H" if max(*ranks.values(), *added.values()) < 1 << 16 else "I"
+        self.added = list(added)
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.pack(" " + word)
@@ -50,11 +55,13 @@ class Encoder(dict):
         return ids
 
     def pack(self, text: str) -> bytes:
-        return array(self.kind, self.encode(text)).tobytes()
+        return array(self.kind, self.encoding.encode_ordinary(text)).tobytes()
 
     def document(self, text: str | None) -> bytes:
         """Ids of the whole text and the end id; null is an empty text."""
         text, end = text or "", array(self.kind, [END_ID]).tobytes()
+        if any(token in text for token in self.added):
+            return array(self.kind, self.encoding.encode(text, allowed_special="all")).tobytes() + end
         if _WIDE.search(text):
             return self.pack(text) + end
         first, *rest = text.split(" ")
@@ -67,6 +74,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added(path: str) -> dict[str, int]:
+    """Tokens outside the merges, such as the end of a text, from the ``.json`` form beside the vocabulary."""
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as form:
+        return {token["content"]: token["id"] for token in json.load(form)["added_tokens"]}
+
+
 def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
     """Position along the Hilbert curve of each row of integer coordinates below 2**bits."""
     x = [axes[:, i].astype(np.int64) for i in range(axes.shape[1])]
@@ -125,16 +138,17 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "
     ``start`` and ``length`` say which of the document's ``doc_tokens`` ids the piece holds,
     ``sequence_id`` and ``offset`` where it lies, ``ids_crc32`` is the checksum of the ids as
     little-endian 32-bit integers, and ``ids`` (on request) the ids. Every document, null or empty
-    ones too, ends with END_ID and so has at least one piece. ``vocabulary`` is read on the driver.
+    ones too, ends with END_ID and so has at least one piece. ``vocabulary``, a ``.tiktoken`` file with
+    its ``.json`` form beside it, is read on the driver.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    tokens = spark.sparkContext.broadcast((read_ranks(vocabulary), read_added(vocabulary)))
     ordered = _with_place(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(partitions, "place").sortWithinPartitions("place", "id").withColumn("part", F.spark_partition_id())
 
     def tokenise(batches):
-        encoder, at = Encoder(ranks.value), 0
+        encoder, at = Encoder(*tokens.value), 0
         width = array(encoder.kind).itemsize
         for batch in slices(batches):
             ids = [encoder.document(t) for t in batch["text"]]
