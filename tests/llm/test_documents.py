@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from math import log10
@@ -213,6 +214,30 @@ def test_licenses_survive_case_punctuation_and_spelling(spark):
     assert {(r["doc_id"], r["license"], r["line"]) for r in found} == {(0, "MIT", 0), (0, "MIT", 2), (1, "Apache-2.0", 2), (2, "MIT", 0)}
 
 
+def test_whole_licenses_are_found_at_any_line_width(spark):
+    """Texts keep their paragraphs, and lines that name a holder stay lines of their own."""
+    holder = re.compile(r"(?im)^(.*copyright (?:\(c\)|©|\[yyyy\]).*)$")
+    texts, expected = [], []
+    for key, text in licenses.whole_texts():
+        texts.append(text)
+        for width in (50, 66, 72, 80, 100):
+            parts = re.split(r"\n\s*\n", holder.sub(r"\n\n\1\n\n", text))
+            texts.append("\n\n".join(p if holder.search(p) else textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in parts))
+        expected += [key] * 6
+    found = licenses.find_licenses(table(spark, texts), licenses.known_licenses(spark)).where("line = 0").collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate(expected))
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC0-1.0", "CC-BY-SA-4.0"} == set(expected)
+
+
+def test_license_headers_and_titles_are_found(spark):
+    texts = [
+        '# Copyright 2020 Someone\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file',
+        "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + licenses.TEXTS["MIT"],
+    ]
+    found = licenses.find_licenses(table(spark, texts), licenses.known_licenses(spark)).collect()
+    assert {(r["doc_id"], r["license"], r["line"]) for r in found} == {(0, "Apache-2.0", 2), (1, "MIT", 0), (1, "MIT", 1)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -6,6 +6,9 @@ that differ in nothing else have one digest. Whole documents and each of their l
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,11 @@ from trialscope.llm.text import read_table
 #: Licences as notices name them, by SPDX identifier.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
-    "MIT": ["MIT License", "MIT"],
-    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause"],
+    "MIT": ["MIT License", "MIT License (MIT)", "MIT"],
+    "BSD-2-Clause": ["BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD-3-Clause"],
     "ISC": ["ISC License", "ISC"],
-    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL-2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2", "GPL-2.0"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3", "GPL-3.0"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3", "LGPL-3.0"],
@@ -34,8 +37,22 @@ NOTICES = [
     "{}", "Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}",
     "This work is licensed under {}", "This work is licensed under the {}", "This work is licensed under a {}",
     "This project is licensed under the {}", "Distributed under the {}", "SPDX-License-Identifier: {}",
+    'Licensed under the {} (the "License")',
 ]
-#: Whole licences short enough to be pasted in full.
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {}General Public License for more details.
+You should have received a copy of the GNU {}General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""
+#: What the licences ask to be put at the head of a file.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    **{key: _GNU.format(kind, version, kind, kind) for key, kind, version in [
+        ("GPL-2.0", "", 2), ("GPL-3.0", "", 3), ("LGPL-3.0", "Lesser ", 3), ("AGPL-3.0", "Affero ", 3)]},
+}
+#: Whole licences of a few lines; longer ones are files in TEXT_FILES, named by identifier and, after "_", edition.
+TEXT_FILES = Path(__file__).parent / "license_texts"
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -47,9 +64,22 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 EQUIVALENT = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "merchantibility": "merchantability", "copyright holder": "copyright owner", "copyright holders": "copyright owners", "http": "https"}
 
 
+#: Words after "copyright" or "(c)" at the start of a line that make it part of a licence's own sentences.
+_PROSE = (
+    "also and are disclaimer doctrines holders? if including interest laws? licen[cs]e like line more notices? on or owners? ownership "
+    "patent permission resulting statement then those treaty under you"
+).split() + [r"the\s+software"]
+#: Lines that name who holds the rights, which differ from copy to copy.
+_HOLDER = (
+    r"(?im)^[\s#*/;-]*(?:(?:copyright\b|\(c\)|©)(?![^\p{L}\p{N}\n]*(?:$|(?:" + "|".join(_PROSE) + r")\b)).*|all rights reserved[^\p{L}\p{N}\n]*)$"
+)
+
+
 def canonical(text: Column) -> Column:
     """Words and digits in lower case with single spaces, without copyright lines, spellings evened out."""
-    text = F.regexp_replace(text, r"(?im)^[\s#*/;-]*(?:copyright\b|\(c\)|©).*$", " ")
+    low = F.lower(text)
+    named = low.contains("copyright") | low.contains("(c)") | low.contains("©") | low.contains("all rights reserved")
+    text = F.when(named, F.regexp_replace(text, _HOLDER, " ")).otherwise(text)
     text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     found = "|".join(sorted(EQUIVALENT, key=len, reverse=True))
     whole = F.concat(F.lit(" "), text, F.lit(" "))
@@ -58,10 +88,28 @@ def canonical(text: Column) -> Column:
     return F.when(text.rlike(rf"\b(?:{found})\b"), F.trim(whole)).otherwise(text)
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """``license, text`` of every licence held in full, in each edition."""
+    return [*TEXTS.items(), *((f.stem.split("_")[0], f.read_text(encoding="utf-8")) for f in sorted(TEXT_FILES.glob("*.txt")))]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license, text``: short notices and whole texts of the licences above."""
+    """``license, text``: short notices, file headers and whole texts of the licences above.
+
+    Whole texts also stand without the numbers of their clauses, below a title, and without what
+    follows their terms.
+    """
+    titles = {key: [*names, *(f"The {name}" for name in names if "License" in name)] for key, names in NAMES.items()}
     notices = [(key, form.format(name)) for key, names in NAMES.items() for name in names for form in NOTICES]
-    return spark.createDataFrame([*notices, *TEXTS.items()], "license string, text string")
+    notices += [(key, title) for key, names in titles.items() for title in names]
+    texts = []
+    for key, text in whole_texts():
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts += [(key, text), (key, terms), (key, terms + end)]
+        if len(text) < 3000:
+            bare = re.sub(r"(?m)^\s*\d\. ", "", text)
+            texts += [(key, f"{title}\n{form}") for form in (text, bare) for title in ["", *titles[key]]]
+    return spark.createDataFrame([*notices, *HEADERS.items(), *texts], "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
