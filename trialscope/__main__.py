@@ -11,12 +11,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from trialscope.plans import analyses, jobs, reports
+from trialscope.plans import analyses, behaviour, catalogue, jobs, journeys, reports
 
 
 def available() -> dict:
     found = {}
-    for module in (reports, jobs, analyses):
+    for module in (reports, jobs, analyses, journeys, behaviour, catalogue):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:

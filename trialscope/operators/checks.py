@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS, SEGMENTS, TrialSpec
+from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS, SEGMENTS, TIME_COLUMNS, TrialSpec
 from trialscope.functions.stats import safe_div
+from trialscope.functions.time import parse_time_text
 
 
 def _long(wide: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
@@ -128,3 +129,26 @@ def activation_check(activation: DataFrame, expected: Mapping[str, float] | None
 
 class KeyViolation(RuntimeError):
     """A mart would hold a null or repeated organisation id."""
+
+
+def export_problem_rows(raw: DataFrame) -> DataFrame:
+    """Distinct exported rows with missing, unreadable or contradictory values, and what is wrong.
+
+    Texts are as exported, so the same time written in two ways is two rows. Sound rows are left out
+    before the shuffle.
+    """
+    time = {c: parse_time_text(F.col(c)) for c in TIME_COLUMNS}
+    tests = {
+        "missing_organization": F.col(ORG).isNull(),
+        "missing_activity": F.col(ACTIVITY).isNull(),
+        "missing_outcome": F.col("converted").isNull(),
+        "bad_event_ts": time["event_ts"].isNull(),
+        "bad_trial_start": time["trial_start"].isNull(),
+        "bad_trial_end": time["trial_end"].isNull(),
+        "bad_converted_at": F.col("converted_at").isNotNull() & time["converted_at"].isNull(),
+        "converted_without_time": F.col("converted") & time["converted_at"].isNull(),
+        "time_without_conversion": ~F.col("converted") & time["converted_at"].isNotNull(),
+    }
+    problems = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
+    rows = raw.select(*RAW_COLUMNS, problems.alias("problems")).where(F.size("problems") > 0)
+    return rows.groupBy(*RAW_COLUMNS, "problems").agg(F.count(F.lit(1)).alias("n_rows")).select(*RAW_COLUMNS, "n_rows", "problems")
