@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from helpers import START, event, write_folder
 
+from trialscope.operators import rollups
 from trialscope.plans.base import TrialData
 from trialscope.sources.tables import RAW_EVENTS_SCHEMA
 from trialscope.streaming.state import BucketedTrialState
@@ -47,3 +48,23 @@ def test_merges_survive_interruption_and_any_order(spark, out_dir):
         assert rows(state.table("activation")) == rows(data.activation)
         assert rows(state.table("goals")) == rows(data.goals)
     assert state.table("clean").count() == data.clean.count()
+
+
+def test_only_organisations_of_the_slice_are_recomputed(spark, out_dir, monkeypatch):
+    data = TrialData(spark, write_folder(spark, FIRST + SECOND))
+    state = BucketedTrialState(spark, data.spec, out_dir, buckets=1, created_at_policy="touched")
+    state.apply(spark.createDataFrame(FIRST, RAW_EVENTS_SCHEMA), 0, AS_OF)
+    seen, totals = set(), rollups.event_totals
+
+    def watched(clean):
+        seen.update(r[0] for r in clean.select("organization_id").distinct().collect())
+        return totals(clean)
+
+    monkeypatch.setattr(rollups, "event_totals", watched)
+    later = "2025-02-01 00:00:00"
+    state.apply(spark.createDataFrame([r for r in SECOND if r[0] != "o2"], RAW_EVENTS_SCHEMA), 1, later)
+    assert seen == {"o1", "o3"}
+    monkeypatch.undo()
+    assert rows(state.table("activation")) == rows(data.activation)
+    stamps = {r[0]: str(r[1]) for r in state.table("activation").select("organization_id", "created_at").collect()}
+    assert stamps == {"o1": later, "o2": AS_OF, "o3": later}

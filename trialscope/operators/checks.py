@@ -137,18 +137,19 @@ def export_problem_rows(raw: DataFrame) -> DataFrame:
     Texts are as exported, so the same time written in two ways is two rows. Sound rows are left out
     before the shuffle.
     """
-    time = {c: parse_time_text(F.col(c)) for c in TIME_COLUMNS}
+    # Inlined so that each text is parsed once, not again in every test.
+    valid = F.inline(F.array(F.struct(*[parse_time_text(F.col(c)).isNotNull().alias(f"_{c}") for c in TIME_COLUMNS])))
     tests = {
         "missing_organization": F.col(ORG).isNull(),
         "missing_activity": F.col(ACTIVITY).isNull(),
         "missing_outcome": F.col("converted").isNull(),
-        "bad_event_ts": time["event_ts"].isNull(),
-        "bad_trial_start": time["trial_start"].isNull(),
-        "bad_trial_end": time["trial_end"].isNull(),
-        "bad_converted_at": F.col("converted_at").isNotNull() & time["converted_at"].isNull(),
-        "converted_without_time": F.col("converted") & time["converted_at"].isNull(),
-        "time_without_conversion": ~F.col("converted") & time["converted_at"].isNotNull(),
+        "bad_event_ts": ~F.col("_event_ts"),
+        "bad_trial_start": ~F.col("_trial_start"),
+        "bad_trial_end": ~F.col("_trial_end"),
+        "bad_converted_at": F.col("converted_at").isNotNull() & ~F.col("_converted_at"),
+        "converted_without_time": F.col("converted") & ~F.col("_converted_at"),
+        "time_without_conversion": ~F.col("converted") & F.col("_converted_at"),
     }
     problems = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
-    rows = raw.select(*RAW_COLUMNS, problems.alias("problems")).where(F.size("problems") > 0)
+    rows = raw.select(*RAW_COLUMNS, valid).select(*RAW_COLUMNS, problems.alias("problems")).where(F.size("problems") > 0)
     return rows.groupBy(*RAW_COLUMNS, "problems").agg(F.count(F.lit(1)).alias("n_rows")).select(*RAW_COLUMNS, "n_rows", "problems")

@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="trialscope-")
     spark.conf.set(_CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -78,8 +78,8 @@ def incremental_upsert(spark: SparkSession, raw_slice: DataFrame, spec: TrialSpe
                        as_of, buckets: int = 16) -> DataFrame:
     """Merge one slice of raw rows into the marts at ``out_dir``; returns the activation mart.
 
-    The first slice builds every table; later slices recompute only the organisations in
-    the buckets they touch, stamping those organisations with the slice's as-of time.
+    The first slice builds every table; later slices recompute only the organisations that they hold
+    rows of, stamping those with the slice's as-of time.
     Rerunning an interrupted slice with the same ``slice_id`` is safe.
     """
     state = BucketedTrialState(spark, spec, out_dir, buckets=buckets, created_at_policy="touched")

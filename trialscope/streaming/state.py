@@ -3,10 +3,10 @@
 Rows belong to buckets, ``bucket = pmod(hash(org), B)``. A batch of new raw rows touches only the
 buckets of its organisations:
 
-1. the batch's rows are parsed and deduplicated, then unioned with the buckets' current clean rows
-   and deduplicated again, so a repeat arriving any time later counts once;
-2. the organisation x activity model, both marts and the organisation x day counts of the touched
-   buckets are recomputed from those clean rows;
+1. the batch's rows are parsed and deduplicated, then unioned with the current clean rows of the same
+   organisations and deduplicated again, so a repeat arriving any time later counts once;
+2. the organisation x activity model, both marts and the organisation x day counts of these
+   organisations are recomputed from those clean rows; rows of others are carried over as they are;
 3. every table goes to a new folder of its own, and one small file, written last, says which folder
    now holds each touched bucket.
 
@@ -107,50 +107,52 @@ class BucketedTrialState:
         if not touched:
             return []
         version = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        affected = cut_lineage(rows.select(F.col(ORG).alias("_org"), F.col("bucket").alias("_bucket")).distinct())
         merged = rows.select(*RAW_COLUMNS, "bucket")
-        before = self.read("clean")
+        before = self._current("clean", touched, affected, "left_semi")
         if before is not None:
-            prior = before.where(F.col("bucket").isin(touched)).select(*merged.columns)
-            merged = prior.unionByName(merged).dropDuplicates(merged.columns)
+            merged = before.select(*merged.columns).unionByName(merged).dropDuplicates(merged.columns)
         clean = cut_lineage(cleaning.add_trial_context(merged))
-        self._write(clean, "clean", version)
 
         totals = cut_lineage(rollups.event_totals(clean))
         counts = rollups.org_activity_counts(rollups.activity_rollup(totals), rollups.org_facts(totals), self.spec)
         with_bucket = lambda df: df.withColumn("bucket", bucket_of(F.col(ORG), self.buckets))
-        self._write(with_bucket(counts), "counts", version)
-
-        goals = marts.mart_trial_goals(counts, self.spec, as_of)
-        goals = self._keep_created_at(goals, rows, touched)
-        goals = cut_lineage(with_bucket(goals))
-        self._verify(goals, "goals")
-        self._write(goals, "goals", version)
-        activation = with_bucket(marts.mart_trial_activation(goals.drop("bucket"), self.spec))
-        self._verify(activation, "activation")
-        self._write(activation, "activation", version)
-
+        goals = cut_lineage(self._keep_created_at(marts.mart_trial_goals(counts, self.spec, as_of), touched))
         day = cleaning.with_trial_day(clean.where(F.col(ORG).isNotNull() & F.col("days_into_trial").isNotNull()))
-        day_counts = day.groupBy("bucket", ORG, "trial_day_int").agg(F.count(F.lit(1)).alias("event_count"))
-        self._write(day_counts, "day_counts", version)
+        new = {
+            "clean": clean,
+            "counts": with_bucket(counts),
+            "goals": with_bucket(goals),
+            "activation": with_bucket(marts.mart_trial_activation(goals, self.spec)),
+            "day_counts": day.groupBy("bucket", ORG, "trial_day_int").agg(F.count(F.lit(1)).alias("event_count")),
+        }
+        for table, rows_of_batch in new.items():
+            others = self._current(table, touched, affected, "left_anti")
+            self._write(rows_of_batch if others is None else others.unionByName(rows_of_batch), table, version)
+            if table in ("goals", "activation"):
+                self._verify(self.spark.read.parquet(os.path.join(self.path(table), version)), table)
         self._publish(touched, version)
         return touched
 
-    def _keep_created_at(self, goals: DataFrame, rows: DataFrame, touched: list[int]) -> DataFrame:
-        """Rows an organisation's batch did not change keep their earlier ``created_at``."""
+    def _current(self, table: str, touched: list[int], affected: DataFrame, how: str) -> DataFrame | None:
+        """Rows of the touched buckets of organisations in ``affected`` (left_semi) or of all others (left_anti)."""
+        df = self.read(table)
+        if df is None:
+            return None
+        same = (F.col("bucket") == F.col("_bucket")) & F.col(ORG).eqNullSafe(F.col("_org"))
+        return df.where(F.col("bucket").isin(touched)).join(affected, same, how)
+
+    def _keep_created_at(self, goals: DataFrame, touched: list[int]) -> DataFrame:
+        """Goals of the batch's organisations; those that it did not change may keep their ``created_at``."""
         old = self.read("goals")
-        if old is None:
+        if old is None or self.policy == "touched":
             return goals
         old = old.where(F.col("bucket").isin(touched)).drop("bucket")
-        if self.policy == "touched":
-            hit = rows.select(ORG).distinct().withColumn("_hit", F.lit(True))
-            joined = goals.join(hit, ORG, "left").join(old.select(ORG, F.col("created_at").alias("_old_at")), ORG, "left")
-            keep_old = F.col("_hit").isNull() & F.col("_old_at").isNotNull()
-        else:
-            cols = [c for c in goals.columns if c not in (ORG, "created_at")]
-            renamed = old.select(ORG, F.col("created_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in cols])
-            joined = goals.join(renamed, ORG, "left")
-            same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols])
-            keep_old = F.col("_old_at").isNotNull() & same
+        cols = [c for c in goals.columns if c not in (ORG, "created_at")]
+        renamed = old.select(ORG, F.col("created_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in cols])
+        joined = goals.join(renamed, ORG, "left")
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols])
+        keep_old = F.col("_old_at").isNotNull() & same
         out = joined.withColumn("created_at", F.when(keep_old, F.col("_old_at")).otherwise(F.col("created_at")))
         return out.select(*goals.columns)
 
