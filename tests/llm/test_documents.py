@@ -104,6 +104,19 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert got == Counter({r["doc_id"]: r["taken"] for r in rows if r["taken"]})
 
 
+def test_mix_is_the_same_however_rows_are_dealt_out(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, n)) for n in [20, 30, 50] * 3 + [rng.randrange(1, 900) for _ in range(90)]]
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3] if i < 9 else "d") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    one, other = (sorted(mixing.mix_counts(d).collect()) for d in (docs.coalesce(1), docs.orderBy(F.rand(1)).repartition(7)))
+    assert one == other
+    assert sorted(mixing.mix_documents(docs.coalesce(1)).collect()) == sorted(mixing.mix_documents(docs.repartition(5)).collect())
+    for source_size, target in {(r["source_size"], r["target"]) for r in one if r["doc_id"] < 9}:
+        assert source_size < 200
+        taken = {r["doc_id"]: r["taken"] for r in one if r["source_size"] == source_size and r["target"] == target}
+        assert sum(taken.values()) == pytest.approx(target, rel=0.1)
+
+
 def test_every_token_is_packed_once(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer
@@ -172,6 +185,11 @@ def test_language_model_counts_and_base_score(spark, texts):
         assert r["score"] < 0
 
 
+def test_licence_lines_are_looked_up_where_they_are_read(spark, texts):
+    plan = licenses.find_licenses(table(spark, texts), licenses.known_licenses(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_toxicity_catches_pairs_of_terms_in_held_out_texts(spark):
     """Made up: "vexil" is only toxic beside "norbs", and each occurs alone in clean texts."""
     rng = random.Random(4)

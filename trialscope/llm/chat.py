@@ -35,8 +35,14 @@ def text_part(text: Column) -> Column:
 
 def _flattened(parts: Column) -> Column:
     """Text of the parts in order; any part that isn't text becomes ``<|kind|>``."""
-    visit = lambda p: F.when(F.coalesce(p["kind"], F.lit("text")) == "text", escape(p["text"])).otherwise(F.concat(F.lit("<|"), escape(p["kind"]), F.lit("|>")))
-    return F.coalesce(F.array_join(F.transform(parts, visit), ""), F.lit(""))
+    is_text = lambda p: F.coalesce(p["kind"], F.lit("text")) == "text"
+    # Texts are escaped once joined: two of them can hold the halves of a control string.
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    visit = lambda seen, p: F.when(is_text(p), F.struct(seen["done"].alias("done"), F.concat(seen["text"], F.coalesce(p["text"], F.lit(""))).alias("text"))).otherwise(
+        F.struct(F.concat(seen["done"], escape(seen["text"]), F.lit("<|"), escape(p["kind"]), F.lit("|>")).alias("done"), F.lit("").alias("text"))
+    )
+    flat = F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
+    return F.coalesce(flat, F.lit(""))
 
 
 def _attachments(parts: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.text import read_table
+from trialscope.sources.storage import cut_lineage
 
 #: Licences as notices name them, by SPDX identifier.
 NAMES = {
@@ -112,15 +113,21 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*notices, *HEADERS.items(), *texts], "license string, text string")
 
 
+#: Digests of 64 characters that may be sent to every task: a few megabytes.
+SENT = 50_000
+
+
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per match: the document's id, ``license``, and the ``line`` from 1, or 0 for the whole text.
 
-    ``known`` (``license, text``) is a catalogue of licences; Spark broadcasts it while it is small.
+    ``known`` (``license, text``) is a catalogue of licences. Up to ``SENT`` of its digests go to every
+    task, so that lines are looked up where they are read; a larger catalogue is joined by shuffle.
     Null and empty texts match nothing. Repeated documents and lines give repeated rows.
     """
     digest = lambda c: F.sha2(c, 256)
     forms = known.select("license", canonical(F.col("text")).alias("form")).where("form <> ''")
-    catalogue = forms.select(digest(F.col("form")).alias("digest"), "license").distinct()
+    catalogue = cut_lineage(forms.select(digest(F.col("form")).alias("digest"), "license").distinct())
+    catalogue = F.broadcast(catalogue) if catalogue.count() <= SENT else catalogue
     lines = F.split(F.col(text), r"\r?\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text)), lines)).otherwise(F.array(F.col(text)))
     rows = docs.select(F.col(id_col), F.posexplode(units).alias("line", "unit"))

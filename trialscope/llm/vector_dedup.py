@@ -3,7 +3,8 @@
 Codebooks on the two halves of the vectors form a grid of cells. A vector looks for partners in the
 cells nearest to it, in order of distance over both codebooks, until a partner in any other cell
 would be less likely than the recall that is asked for allows. Every candidate is verified by its
-cosine in double precision.
+cosine in double precision, and a link that only one of its vectors looks far enough to find counts for
+both.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from trialscope.sources.storage import cut_lineage
 SAMPLE = 20_000
 #: Vectors that a cell should hold, and most words of a codebook.
 CELL, MOST_WORDS = 256, 256
-#: Rows of a cell that one group compares at once.
-BLOCK = 512
+#: Most vectors of a cell, and most that look there, in one group; and rows compared at once.
+TILE, BLOCK = 2048, 512
 
 
 def unit(vector) -> np.ndarray | None:
@@ -139,30 +140,42 @@ def _linked(group: DataFrame, sample: np.ndarray, n: int, cosine: float, recall:
 
     kind = group.schema["_label"].dataType.simpleString()
     placed = stored(group.select("_label", "rep", "copies", "x").mapInPandas(place, f"_label {kind}, rep long, copies long, x array<double>, cell long, probes array<long>"), "cells")
-    counts = placed.groupBy("_label", "cell").count().select("_label", "cell", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    keyed = placed.join(counts, ["_label", "cell"])
-    slot = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    members = keyed.select("_label", "cell", slot.alias("block"), "rep", "copies", "x", F.lit(True).alias("member"))
-    asked = placed.select("_label", F.explode("probes").alias("cell"), "rep", "copies", "x").join(counts, ["_label", "cell"])
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    both = members.unionByName(asked.select("_label", "cell", "block", "rep", "copies", "x", F.lit(False).alias("member")))
+    asks = placed.select("_label", F.explode("probes").alias("cell"), F.col("cell").alias("home"), "rep", "copies", "x")
+    # A dense cell is cut into tiles of its own vectors by those that look there, so that no group is large.
+    tiles = lambda rows, name: rows.groupBy("_label", "cell").agg(F.ceil(F.count(F.lit(1)) / TILE).alias(name))
+    cut = tiles(placed, "_own").join(tiles(asks, "_asking"), ["_label", "cell"])
+    some = lambda n: F.pmod(F.xxhash64("rep"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    members = placed.join(cut, ["_label", "cell"]).select("_label", "cell", some("_own").alias("own"), every("_asking").alias("asking"), "rep", "copies", "x", "probes", F.lit(None).cast("long").alias("home"))
+    asks = asks.join(cut, ["_label", "cell"]).select("_label", "cell", every("_own").alias("own"), some("_asking").alias("asking"), "rep", "copies", "x", F.lit(None).cast("array<long>").alias("probes"), "home")
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        known, queries = rows[rows["member"]], rows[~rows["member"]]
+        member = rows["probes"].notna()
+        known, queries = rows[member], rows[~member]
         out = [pd.DataFrame({"node": [], "links": [], "root": []}, dtype="Int64")]
         if len(known):
             y, reps, copies = np.array(known["x"].tolist()), known["rep"].to_numpy(), known["copies"].to_numpy()
+            looks, looker = np.concatenate(known["probes"].tolist()), np.repeat(np.arange(len(known)), known["probes"].map(len))
             for at in range(0, len(queries), BLOCK):
                 part = queries.iloc[at : at + BLOCK]
                 nodes = part["rep"].to_numpy()
                 links = (np.array(part["x"].tolist()) @ y.T >= cosine) | (nodes[:, None] == reps)
+                # Where the partner looks back into this vector's cell, it counts the link there itself.
+                homes, home = np.unique(part["home"].to_numpy().astype(np.int64), return_inverse=True)
+                back = np.zeros((len(homes), len(known)), bool)
+                row = np.searchsorted(homes, looks)
+                row[row == len(homes)] = 0
+                same = homes[row] == looks
+                back[row[same], looker[same]] = True
                 left, right = _blocks(links)
                 hit = right < len(part)
                 out.append(pd.DataFrame({"node": nodes, "links": links @ copies, "root": nodes[left]}, dtype="Int64"))
-                out.append(pd.DataFrame({"node": reps[hit], "links": 0, "root": nodes[right[hit]]}, dtype="Int64"))
+                missed = part["copies"].to_numpy() @ (links & ~back[home])
+                out.append(pd.DataFrame({"node": reps[hit], "links": missed[hit], "root": nodes[right[hit]]}, dtype="Int64"))
         return pd.concat(out)
 
-    return cut_lineage(both.groupBy("_label", "cell", "block").applyInPandas(verify, "node long, links long, root long"))
+    both = members.unionByName(asks)
+    return cut_lineage(both.groupBy("_label", "cell", "own", "asking").applyInPandas(verify, "node long, links long, root long"))
 
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
