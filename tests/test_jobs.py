@@ -53,6 +53,42 @@ def test_refresh_is_idempotent_and_key_failure_keeps_previous(spark, out_dir):
     assert kept.count() == 3
 
 
+def test_a_stopped_refresh_leaves_both_marts(spark, out_dir, monkeypatch):
+    read = lambda name: _rows(spark.read.parquet(os.path.join(out_dir, "marts", name)))
+    old, new = (write_folder(spark, [event(f"o{i}", "Scheduling.Shift.Created", START) for i in range(n)]) for n in (2, 3))
+    jobs.refresh_trial_marts(spark, old, out_dir, as_of="2025-01-01 00:00:00")
+    before = [read(n) for n in ("mart_trial_goals", "mart_trial_activation")]
+    write = jobs.write_parquet
+
+    def stopping(df, path):
+        if path.endswith("mart_trial_activation"):
+            raise InterruptedError(path)
+        write(df, path)
+
+    monkeypatch.setattr(jobs, "write_parquet", stopping)
+    with pytest.raises(InterruptedError):
+        jobs.refresh_trial_marts(spark, new, out_dir, as_of="2025-01-01 00:00:00")
+    assert [read(n) for n in ("mart_trial_goals", "mart_trial_activation")] == before
+    monkeypatch.undo()
+    jobs.refresh_trial_marts(spark, new, out_dir, as_of="2025-01-01 00:00:00")
+    assert len(read("mart_trial_goals")) == len(read("mart_trial_activation")) == 3
+
+
+def test_a_large_csv_is_read_by_many_tasks(spark, out_dir):
+    from trialscope.sources.storage import write_csv
+    from trialscope.sources.tables import read_raw_events, read_raw_events_csv
+
+    raw = read_raw_events(spark, write_folder(spark, [event(f"o{i}", "X", START) for i in range(20_000)]))
+    write_csv(raw.coalesce(1), out_dir)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        split = read_raw_events_csv(spark, out_dir, multi_line=False)
+        assert split.rdd.getNumPartitions() > 3 and split.exceptAll(raw).isEmpty() and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_cleaning_job_writes_parquet_csv_and_audits(spark, out_dir):
     rows = [event("o1", "X", START), event("o1", "X", START), event("o1", "Y", "N/A")]
     folder = write_folder(spark, rows)

@@ -1,7 +1,7 @@
 """Jobs that write tables: cleaning, the staging/mart refresh and the feature-matrix export.
 
-Every job replaces its earlier output (``overwrite``), so a rerun over the same input and
-as-of time leaves the same rows. Marts are keyed tables: they are first written to a
+Every job replaces its earlier output, so a rerun over the same input and as-of time leaves
+the same rows. Marts are keyed tables: they are first written to a
 fresh staging folder, their keys checked there, and only then published over the previous
 version, so a run that would break a key fails and leaves the previous marts in place.
 """
@@ -9,6 +9,7 @@ version, so a run that would break a key fails and leaves the previous marts in
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS, TrialSpec
 from trialscope.operators import checks, cleaning, marts, rollups
 from trialscope.plans.base import TrialData
-from trialscope.sources.storage import CSV_OPTIONS, cut_lineage, job_dir, run_dir, write_csv, write_parquet
+from trialscope.sources.storage import CSV_OPTIONS, cut_lineage, job_dir, run_dir, switch_folder, write_csv, write_parquet
 from trialscope.sources.tables import read_raw_events, read_spec
 
 ORG_SUMMARY_TYPES = {
@@ -154,20 +155,15 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, spec: TrialSpec, out_dir:
     write_parquet(rollups.org_activity_counts(rollups.activity_rollup(totals), rollups.org_facts(totals), spec), counts_path)
     counts = spark.read.parquet(counts_path)
 
-    scratch = run_dir(spark, "refresh_trial_marts")
-    goals_staged = os.path.join(scratch, "mart_trial_goals")
-    write_parquet(marts.mart_trial_goals(counts, spec, as_of), goals_staged)
-    goals_new = spark.read.parquet(goals_staged)
-    activation_staged = os.path.join(scratch, "mart_trial_activation")
-    write_parquet(marts.mart_trial_activation(goals_new, spec), activation_staged)
-    activation_new = spark.read.parquet(activation_staged)
-    # Both marts are checked before either is published.
-    verify_key(goals_new, "mart_trial_goals")
-    verify_key(activation_new, "mart_trial_activation")
-
     mart_dir = os.path.join(out_dir, "marts")
-    write_parquet(goals_new, os.path.join(mart_dir, "mart_trial_goals"))
-    write_parquet(activation_new, os.path.join(mart_dir, "mart_trial_activation"))
+    new_dir = f"{mart_dir}-{uuid.uuid4().hex[:12]}"
+    write_parquet(marts.mart_trial_goals(counts, spec, as_of), os.path.join(new_dir, "mart_trial_goals"))
+    goals_new = spark.read.parquet(os.path.join(new_dir, "mart_trial_goals"))
+    write_parquet(marts.mart_trial_activation(goals_new, spec), os.path.join(new_dir, "mart_trial_activation"))
+    # Both marts are written and checked before either is published, and they are published together.
+    verify_key(goals_new, "mart_trial_goals")
+    verify_key(spark.read.parquet(os.path.join(new_dir, "mart_trial_activation")), "mart_trial_activation")
+    switch_folder(spark, new_dir, mart_dir)
     goals = spark.read.parquet(os.path.join(mart_dir, "mart_trial_goals"))
     activation = spark.read.parquet(os.path.join(mart_dir, "mart_trial_activation"))
 
@@ -262,9 +258,12 @@ def is_activity_column(name: str) -> bool:
     return not (name in ORG_SUMMARY_TYPES or name in ("engagement_tier", "trial_activated") or name.startswith("goal_"))
 
 
-def read_feature_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported matrix with types derived from its header row."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", True)
+def read_feature_matrix_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read an exported matrix with types derived from its header row.
+
+    Without ``multi_line``, for values and names without line breaks, many tasks share a large file.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     header = reader.csv(path).columns
     return reader.schema(feature_matrix_schema(header)).option("enforceSchema", True).csv(path)
 

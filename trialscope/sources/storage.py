@@ -45,6 +45,23 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def switch_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Put the folder ``new`` in the place of ``path``, with all tables in it at once.
+
+    What ``path`` held before stays beside it under a name of its own, for its owner to remove.
+    """
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    before = as_path(f"{path}-before-{uuid.uuid4().hex[:12]}")
+    held = fs.exists(as_path(path))
+    if held and not fs.rename(as_path(path), before):
+        raise OSError(f"cannot move {path} aside")
+    if not fs.rename(as_path(new), as_path(path)):
+        if held:
+            fs.rename(before, as_path(path))
+        raise OSError(f"cannot move {new} to {path}")
+
+
 # CSV settings shared by writer and reader so a round trip is lossless: quotes are escaped
 # by doubling, surrounding spaces are kept, zone-less times carry microseconds.
 CSV_OPTIONS = {

@@ -66,9 +66,12 @@ def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_EVENTS_SCHEMA).parquet(table_path(data_dir, "trial_events"))
 
 
-def read_raw_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw export as CSV with a header (times as text; parsed by the cleaning step)."""
-    return spark.read.schema(RAW_EVENTS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
+def read_raw_events_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The raw export as CSV with a header (times as text; parsed by the cleaning step).
+
+    Values with line breaks need ``multi_line``; without it, many tasks share a large file.
+    """
+    return spark.read.schema(RAW_EVENTS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", multi_line).csv(path)
 
 
 def read_spec(spark: SparkSession, data_dir: str, *, rules: bool = True, tiers: bool = True) -> TrialSpec:
@@ -101,6 +104,9 @@ CLEAN_EVENTS_SCHEMA = T.StructType(
 )
 
 
-def read_clean_events(spark: SparkSession, path: str) -> DataFrame:
-    """The exported clean event table (CSV with a header), with its ten columns typed."""
-    return spark.read.schema(CLEAN_EVENTS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", True).csv(path)
+def read_clean_events(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The exported clean event table (CSV with a header), with its ten columns typed.
+
+    ``multi_line`` is as for :func:`read_raw_events_csv`.
+    """
+    return spark.read.schema(CLEAN_EVENTS_SCHEMA).options(**CSV_OPTIONS).option("multiLine", multi_line).csv(path)
