@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from trialscope.llm import language_model, licenses, mixing, packing, quality, simhash, toxicity
-from trialscope.llm.text import stored
+from trialscope.llm.text import labelled_sample, stored
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, size string, fp string, _row string, _fp string, label string"
 CLASHING = ("clash",) * 5
@@ -209,6 +209,28 @@ def test_toxicity_catches_pairs_of_terms_in_held_out_texts(spark):
     assert right >= 0.95 * len(held)
 
 
+def test_toxicity_finds_terms_that_tell_nothing_alone(spark):
+    """Made up: a text is toxic if it holds just one of "vexil" and "norbs", among 3,000 words as good as any."""
+    rng = random.Random(6)
+    texts, labels = [], []
+    for i in range(3000):
+        found = words(rng, 60, 3000) + [["vexil", "norbs"], ["vexil"], ["norbs"], []][i % 4]
+        rng.shuffle(found)
+        texts.append(" ".join(found))
+        labels.append((i, int(i % 4 in (1, 2))))
+    docs, marked = table(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    rows = docs.select("doc_id", toxicity.toxicity_score(docs, marked).alias("score")).collect()
+    held = [r for r in rows if zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0]
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 4 in (1, 2)) for r in held) >= 0.95 * len(held)
+
+
+def test_labelled_sample_holds_one_text_of_a_repeated_id(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, None), (None, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 1), (4, None), (None, 1)], "doc_id long, toxic int")
+    rows = labelled_sample(docs, labels, "doc_id", "text", "toxic", 1 << 32, 10).collect()
+    assert sorted(map(tuple, rows), key=str) == [("a", 1.0), (None, 0.0)]
+
+
 def test_quality_votes_on_held_out_texts(spark):
     """Made up: good texts are prose, bad ones are signs, numbers and repeats."""
     rng = random.Random(5)

@@ -58,10 +58,12 @@ def numbered(docs: DataFrame, job: str) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str, folds: int, most: int) -> DataFrame:
     """``text, label`` of at most ``most`` labelled documents outside fold 0, drawn by a hash of the id.
 
-    Null labels and ids are left out, as are ids whose labels disagree; a repeated id counts once.
+    Null labels and ids are left out, as are ids whose labels disagree. A repeated id counts once, with
+    the text that comes first in order.
     """
     key = F.col(id_col)
     marked = labels.where(key.isNotNull() & F.col(label).isNotNull() & (fold(key, folds) != 0)).groupBy(key.alias("_key"))
     marked = marked.agg(F.min(label).alias("label"), F.max(label).alias("_most")).where("label = _most")
     chosen = marked.orderBy(F.xxhash64("_key"), "_key").limit(most).select("_key", F.col("label").cast("double").alias("label"))
-    return docs.select(key.alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key").select("text", "label")
+    found = docs.select(key.alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key")
+    return found.groupBy("_key", "label").agg(F.min("text").alias("text")).select("text", "label")
