@@ -170,6 +170,13 @@ def test_language_model_learns_what_follows_each_long_word(spark):
     assert min(ordered) > max(shuffled) + 0.5
 
 
+def test_language_model_keeps_large_ids_beside_a_null(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (None, "a b"), (-3, None), (-3, None)], "doc_id long, text string").coalesce(1)
+    scores = language_model.score_texts(docs)
+    assert scores.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    assert sorted((r["doc_id"] for r in scores.collect()), key=str) == [-3, -3, 2**60 + 1, None]
+
+
 def test_language_model_counts_and_base_score(spark, texts):
     tokens = {i: [w.encode().lower() for w in re.split(r"[\x20\x09-\x0D]+", t or "") if w] + [b""] for i, t in enumerate(texts)}
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 10 == 0}

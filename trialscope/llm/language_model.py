@@ -301,12 +301,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
     The model learns from documents outside fold 0. ``score`` is the log10 probability of the whole
     text with its end, ``base_score`` that of smoothed word frequencies. Null texts are empty: their
-    one token is the end. Repeated rows are scored one by one.
+    one token is the end. Repeated rows are scored one by one, and rows with a null id keep it.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), (fold(F.col(id_col), FOLDS) == 0).alias("held"))
+    # as text, since pandas turns whole numbers beside a null into doubles
+    id_type = docs.schema[id_col].dataType
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text).alias("text"), (fold(F.col(id_col), FOLDS) == 0).alias("held"))
     buckets = max(64, rows.count() // 4000)
-    chunks = stored(_chunks(rows, buckets, id_type), "language-model-chunks")
+    chunks = stored(_chunks(rows, buckets, "string"), "language-model-chunks")
     words, totals = train(chunks, buckets)
     n, types = float(totals["customers"]), totals["types"]
 
@@ -356,8 +357,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
             total[:, at] += np.frombuffer(part.sums, f"<f{len(part.sums) // 3 // len(at)}").reshape(3, -1)
         return pd.DataFrame({"id": row.ids, "held_out": held > 0, "n_tokens": lengths.astype(np.int64), "n_known": np.rint(total[0]).astype(np.int64), "train_tokens": int(n), "base_score": total[1], "score": total[2]})
 
-    schema = f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(add_up, schema).withColumnRenamed("id", id_col)
+    schema = "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scores = texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(add_up, schema)
+    return scores.withColumn("id", F.col("id").cast(id_type)).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
