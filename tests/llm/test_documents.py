@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from trialscope.llm import language_model, licenses, mixing, packing, quality, simhash, toxicity
-from trialscope.llm.text import labelled_sample, stored
+from trialscope.llm.text import labelled_sample, read_table, stored
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, size string, fp string, _row string, _fp string, label string"
 CLASHING = ("clash",) * 5
@@ -238,6 +238,16 @@ def test_labelled_sample_holds_one_text_of_a_repeated_id(spark):
     assert sorted(map(tuple, rows), key=str) == [("a", 1.0), (None, 0.0)]
 
 
+@pytest.mark.parametrize("query, level", [(toxicity.document_toxicity, 0.5), (quality.document_quality, 0.3)])
+def test_classified_documents_say_what_was_held_out_and_predicted(spark, query, level):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    rows = query(spark, folder).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in read_table(spark, folder, "documents").select("doc_id").collect())
+    for r in rows:
+        assert 0 <= r["score"] <= 1 and r["predicted"] == int(r["score"] >= level)
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0)
+
+
 def test_quality_votes_on_held_out_texts(spark):
     """Made up: good texts are prose, bad ones are signs, numbers and repeats."""
     rng = random.Random(5)
