@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 from trialscope.sources.storage import cut_lineage
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Each ``src`` with the smallest of itself and its ``dst``; combined before the shuffle."""
-    return edges.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+#: A node with more than one in so many of all links is a hub, so there are at most twice as many hubs.
+HUB_SHARE = 1000
+
+
+def beside_smallest(edges: DataFrame, links: int) -> DataFrame:
+    """``edges`` with ``m``, the smallest of ``src`` and all its ``dst``; there are at most 2 ``links`` edges.
+
+    The few hubs are broadcast, so that their links stay where they are instead of meeting in one task.
+    """
+    least = edges.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_n")).withColumn("m", F.least("src", "m"))
+    hubs = least.where(F.col("_n") * HUB_SHARE > links).select("src", F.col("m").alias("_hub"))
+    marked = edges.join(F.broadcast(hubs), "src", "left")
+    rest = marked.where("_hub is null").select("src", "dst").join(least.select("src", "m"), "src")
+    return rest.unionByName(marked.where("_hub is not null").select("src", "dst", F.col("_hub").alias("m")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         seen = state
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        large = both.join(_to_smallest(both), "src").where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        near = large.join(_to_smallest(large), "src")
+        large = beside_smallest(both, state[0]).where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        near = beside_smallest(cut_lineage(large), state[0])
         small = near.select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(near.select("src", F.col("m").alias("dst")))
         edges = cut_lineage(small.where("src <> dst").distinct())
     return edges.select(F.col("src").alias("node"), F.col("dst").alias("root")).unionByName(
