@@ -33,6 +33,19 @@ def test_monitor_counts_each_date(spark, folder):
     assert sum(r["n_started"] for r in rows.values()) == 40
 
 
+def test_monitor_matches_a_count_by_date(spark):
+    # made-up trials: gaps without any trial, one that lasts a day, conversions before and after the trial
+    spans = [(0, 3, 2), (1, 1, None), (3, 6, 9), (20, 22, 20), (21, 30, 5), (21, 25, 25)]
+    rows = [event(f"o{i}", VIEW, START + b * D, c is not None, None if c is None else START + c * D, START + b * D, e - b) for i, (b, e, c) in enumerate(spans)]
+    found = {r["date"]: r for r in journeys.daily_trial_monitor(spark, write_folder(spark, rows)).collect()}
+    dates = {(START + n * D).date(): n for b, e, _ in spans for n in range(b, e + 1)}
+    assert set(found) == set(dates)
+    for date, n in dates.items():
+        running = [s for s in spans if s[0] <= n <= s[1]]
+        expected = (len(running), sum(b == n for b, _, _ in running), sum(c == n for _, _, c in running))
+        assert (found[date]["n_open"], found[date]["n_started"], found[date]["n_converted"]) == expected, date
+
+
 def test_dashboard_repeats_the_reports(spark, folder):
     rows = {(r["report"], r["dimension"], r["metric"]): r["value"] for r in analyses.dashboard_metrics(spark, folder).collect()}
     for r in reports.weekly_retention(spark, folder).collect():

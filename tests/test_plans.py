@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from trialscope.plans import reports
+from trialscope.plans import journeys, reports
 from trialscope.plans.base import TrialData
 
 
@@ -30,3 +30,9 @@ def test_event_rollup_is_hash_aggregated_and_distributed(spark, small_dir):
         plan = _plan(df)
         assert "SinglePartition" not in plan
     assert "SortAggregate" not in _plan(d.rollup)
+
+
+def test_goal_queries_read_the_export_once(spark, small_dir):
+    for name in ("goal_time_to_completion", "goal_order_paths", "trial_outreach_list", "daily_trial_monitor"):
+        # only the stored totals of events are left to read
+        assert "trial_events" not in _plan(getattr(journeys, name)(spark, small_dir)), name

@@ -20,8 +20,19 @@ def _outcome() -> Column:
 # --- goals over time -------------------------------------------------------------------
 
 
-def goal_times(clean: DataFrame, spec: TrialSpec) -> DataFrame:
-    """``organization_id, goal_id, completed_at``: when a goal's activity reached its least count.
+def goal_events(clean: DataFrame, spec: TrialSpec) -> DataFrame:
+    """Clean events summed by organisation, facts and date; only those of goal activities keep name and time.
+
+    Dates of use, each organisation's facts and ``goal_times`` all derive from this one table.
+    """
+    goal = F.col(ACTIVITY).isin([g.activity_name for g in spec.goals if g.min_count])
+    return clean.where(F.col(ORG).isNotNull()).groupBy(
+        ORG, *ORG_FACTS, F.to_date("event_ts").alias("date"), F.when(goal, F.col(ACTIVITY)).alias(ACTIVITY), F.when(goal, F.col("event_ts")).alias("event_ts"),
+    ).agg(F.count(F.lit(1)).alias("event_count"), F.min("event_ts").alias("first_event_ts"))
+
+
+def goal_times(events: DataFrame, spec: TrialSpec) -> DataFrame:
+    """``organization_id, goal_id, completed_at``: when a goal's activity reached its least count in ``goal_events``.
 
     Events at equal times count separately; events at an unknown time don't count. Spark applies
     the limit on the rank before the shuffle, so a busy organisation sends only its first events.
@@ -31,9 +42,10 @@ def goal_times(clean: DataFrame, spec: TrialSpec) -> DataFrame:
         F.when(F.col(ACTIVITY) == g.activity_name, F.struct(F.lit(g.goal_id).alias("goal_id"), F.lit(g.min_count).alias("need"))) for g in goals
     ])).cast("array<struct<goal_id:bigint,need:int>>")
     known = F.col(ORG).isNotNull() & F.col("event_ts").isNotNull() & F.col(ACTIVITY).isin([g.activity_name for g in goals])
-    events = clean.where(known).select(ORG, "event_ts", F.inline(needs))
-    rank = F.row_number().over(Window.partitionBy(ORG, "goal_id").orderBy("event_ts"))
     last = max((g.min_count for g in goals), default=0)
+    times = F.explode(F.array_repeat("event_ts", F.least("event_count", F.lit(last)).cast("int"))).alias("event_ts")
+    events = events.where(known).select(ORG, ACTIVITY, times).select(ORG, "event_ts", F.inline(needs))
+    rank = F.row_number().over(Window.partitionBy(ORG, "goal_id").orderBy("event_ts"))
     reached = events.withColumn("_rank", rank).where((F.col("_rank") <= last) & (F.col("_rank") == F.col("need")))
     return reached.select(ORG, "goal_id", F.col("event_ts").alias("completed_at"))
 
@@ -134,12 +146,15 @@ def weekly_usage_digest(clean: DataFrame, weeks: int = 4) -> DataFrame:
     return out.select(*out.columns, (F.col("n_events") - before).alias("change"))
 
 
-def trial_outreach_list(clean: DataFrame, facts: DataFrame, spec: TrialSpec, as_of: str) -> DataFrame:
-    """Trials running at ``as_of`` with their progress until then and the messages due."""
+def trial_outreach_list(totals: DataFrame, facts: DataFrame, spec: TrialSpec, as_of: str) -> DataFrame:
+    """Trials running at ``as_of`` with their progress until then and the messages due.
+
+    ``totals`` are event totals, apart for events until ``as_of`` (``so_far``) and others.
+    """
     now = F.lit(as_of).cast("timestamp_ntz")
     gone = F.coalesce(F.col("converted") & (F.col("converted_at") <= now), F.lit(False))
     running = cut_lineage(facts.where((F.col("trial_start") <= now) & (now < F.col("trial_end")) & ~gone))
-    so_far = rollups.activity_rollup(rollups.event_totals(clean.where(F.col("event_ts") <= now)))
+    so_far = rollups.activity_rollup(totals.where("so_far"))
     counts = cut_lineage(running.select(ORG).join(so_far, ORG, "left").na.fill(0, ["event_count"]))
     progress = marts.mart_trial_activation(marts.mart_trial_goals(rollups.org_activity_counts(counts, running, spec), spec), spec)
     last = counts.groupBy(ORG).agg(F.max("last_event_ts").alias("_last"))
@@ -166,10 +181,16 @@ def daily_trial_monitor(dates: DataFrame, facts: DataFrame, times: DataFrame, sp
     begin, end = F.to_date("trial_start"), F.to_date("trial_end")
     converted_on = F.when(F.col("converted"), F.to_date("converted_at"))
     orgs = facts.select(ORG, begin.alias("_begin"), end.alias("_end"), converted_on.alias("_converted_on")).where("_begin <= _end")
-    days = orgs.withColumn("date", F.explode(F.sequence("_begin", "_end"))).groupBy("date").agg(
-        F.count(F.lit(1)).alias("n_open"), F.count_if(F.col("date") == F.col("_begin")).alias("n_started"),
-        F.count_if(F.col("date") == F.col("_converted_on")).alias("n_converted"),
-    )
+    # one more trial is open from its first date on, one less after its last, and the dates are summed up
+    change = lambda date, open_, started, converted: F.struct(date.alias("date"), *[F.lit(n).alias(c) for n, c in ((open_, "_open"), (started, "n_started"), (converted, "n_converted"))])
+    inside = F.when(F.col("_converted_on").between(F.col("_begin"), F.col("_end")), F.col("_converted_on"))
+    changes = orgs.select(F.inline(F.array(change(F.col("_begin"), 1, 1, 0), change(F.date_add("_end", 1), -1, 0, 0), change(inside, 0, 0, 1))))
+    changes = changes.where("date is not null").groupBy("date").agg(*[F.sum(c).alias(c) for c in ("_open", "n_started", "n_converted")])
+    by_date = Window.orderBy("date")
+    spans = changes.select("*", F.sum("_open").over(by_date).alias("n_open"), F.lead("date").over(by_date).alias("_next")).where("n_open > 0")
+    days = spans.select("date", "n_open", "n_started", "n_converted", F.posexplode(F.sequence("date", F.date_sub("_next", 1))).alias("_n", "_date"))
+    first = lambda c: F.when(F.col("_n") == 0, F.col(c)).otherwise(0).alias(c)
+    days = days.select(F.col("_date").alias("date"), "n_open", first("n_started"), first("n_converted"))
     per_org = times.groupBy(ORG).agg(F.count(F.lit(1)).alias("_met"), F.to_date(F.max("completed_at")).alias("date"))
     activated = per_org.where(F.col("_met") == len(spec.goals))
     during = lambda rows, name: rows.join(orgs, ORG).where(F.col("date").between(F.col("_begin"), F.col("_end"))).groupBy("date").agg(F.count(F.lit(1)).alias(name))

@@ -12,17 +12,17 @@ non-null values) derive from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.config import ACTIVITY, ORG, ORG_FACTS, TrialSpec
 from trialscope.functions.time import days_between, trial_day_int, whole_days_between
 
 
-def event_totals(clean: DataFrame) -> DataFrame:
-    """Clean events summed to organisation, activity and facts; nulls are groups of their own."""
+def event_totals(clean: DataFrame, *more: Column) -> DataFrame:
+    """Clean events summed to organisation, activity, facts and ``more``; nulls are groups of their own."""
     d = F.col("days_into_trial")
-    return clean.groupBy(ORG, ACTIVITY, *ORG_FACTS).agg(
+    return clean.groupBy(ORG, ACTIVITY, *ORG_FACTS, *more).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),

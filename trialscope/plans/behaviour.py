@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import ORG, ORG_FACTS
-from trialscope.operators import checks, drivers, flow, groups, history, journeys, matching, patterns, repairs, rollups, shifts, survival, usage
+from trialscope.operators import checks, drivers, flow, groups, history, matching, patterns, repairs, rollups, shifts, survival, usage
 from trialscope.plans.base import TrialData
+from trialscope.plans.journeys import goal_history
 from trialscope.sources.storage import cut_lineage, job_dir, write_parquet
 from trialscope.sources.tables import read_raw_events, read_spec
 
@@ -46,7 +47,8 @@ def conversion_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime |
 def activation_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return every organisation's activation status over time."""
     d = TrialData(spark, data_dir, spec=read_spec(spark, data_dir, rules=False, tiers=False))
-    rows = history.activation_history(journeys.goal_times(d.clean, d.spec), d.facts, d.spec)
+    _, facts, times = goal_history(d)
+    rows = history.activation_history(times, facts, d.spec)
     return _written(rows, job_dir(spark, "activation_history", out_dir))
 
 
