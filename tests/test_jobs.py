@@ -139,3 +139,17 @@ def test_feature_matrix_can_be_written_with_names_that_differ_in_case(spark, out
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
     long = jobs.reload_org_features(spark, folder, os.path.join(out_dir, "long"))
     assert long.where("event_count = 1").count() == 3
+
+
+def test_matrix_rows_are_stored_without_zeros_and_take_any_name(spark, out_dir):
+    from trialscope.operators import rollups
+
+    names = [f"trace {i:03d}" for i in range(200)] + ["with`backtick"]
+    folder = write_folder(spark, [event(f"o{i % 50}", n, START) for i, n in enumerate(names)] + [event("none", None, START)])
+    d = TrialData(spark, folder)
+    lists = rollups.feature_lists(d.rollup, d.facts, names)
+    assert {r["organization_id"]: len(r["used"]) for r in lists.collect()} == {"o0": 5, "none": 0} | {f"o{i}": 4 for i in range(1, 50)}
+    rows = {r["organization_id"]: r for r in jobs.org_feature_matrix(spark, folder, out_dir).collect()}
+    for i, n in enumerate(names):
+        assert [o for o, r in rows.items() if r[n]] == [f"o{i % 50}"]
+    assert all(r[n] is not None for r in rows.values() for n in names)
