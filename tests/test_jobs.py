@@ -153,3 +153,11 @@ def test_matrix_rows_are_stored_without_zeros_and_take_any_name(spark, out_dir):
     for i, n in enumerate(names):
         assert [o for o, r in rows.items() if r[n]] == [f"o{i % 50}"]
     assert all(r[n] is not None for r in rows.values() for n in names)
+
+
+def test_a_matrix_of_very_many_activities_is_read_back(spark, out_dir):
+    names = [f"a{i}" for i in range(21_000)]
+    header, row = ",".join(["organization_id", *names]), ",".join(["o1", "3", *["0"] * 20_998, "2"])
+    spark.createDataFrame([(f"{header}\n{row}",)], "value string").coalesce(1).write.text(out_dir + "/csv")
+    matrix = jobs.read_feature_matrix_csv(spark, out_dir + "/csv")
+    assert _rows(matrix.select("organization_id", "a0", "a1", "a20999")) == [("o1", 3, 0, 2)]
