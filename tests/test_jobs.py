@@ -161,3 +161,21 @@ def test_a_matrix_of_very_many_activities_is_read_back(spark, out_dir):
     spark.createDataFrame([(f"{header}\n{row}",)], "value string").coalesce(1).write.text(out_dir + "/csv")
     matrix = jobs.read_feature_matrix_csv(spark, out_dir + "/csv")
     assert _rows(matrix.select("organization_id", "a0", "a1", "a20999")) == [("o1", 3, 0, 2)]
+
+
+def test_clean_stream_compares_with_its_table_and_repeats_a_stopped_batch(spark, out_dir):
+    from trialscope.streaming.jobs import stream_clean_events
+
+    source, out, progress = (os.path.join(out_dir, n) for n in ("source", "out", "progress"))
+    days = [[event("o1", "X", START), event("o1", "X", START), event(None, None, "N/A")],
+            [event("o1", "X", START), event(None, None, "N/A"), event("o2", "Y", START)]]
+    for i, rows in enumerate(days):
+        raw = TrialData(spark, write_folder(spark, rows)).raw
+        raw.write.parquet(os.path.join(source, f"day_{i}"))
+        clean = stream_clean_events(spark, os.path.join(source, "*"), out, progress)
+    expected = _rows(clean)
+    assert len(expected) == 3 and not os.path.exists(os.path.join(progress, "state"))
+    # As after a stop between the write of the last batch and the note that it is done.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(progress, "commits", name))
+    assert _rows(stream_clean_events(spark, os.path.join(source, "*"), out, progress)) == expected

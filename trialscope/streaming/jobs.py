@@ -1,8 +1,9 @@
 """Structured Streaming jobs over an arriving raw export.
 
-``stream_clean_events`` is a plain streaming pipeline: parse, drop repeats with streaming
-state, append to a Parquet sink. The file sink's commit log and the checkpoint make it
-exactly-once across stops and restarts.
+``stream_clean_events`` appends each micro-batch's new clean events to a table. Repeats are found
+by comparing with the table itself, so no row has to stay in memory between batches. A batch
+has a folder of its own in the table; one that is run again after a stop replaces that folder,
+so every event is written exactly once.
 
 ``run_trial_stream`` drives :class:`BucketedTrialState` from ``foreachBatch``: each
 micro-batch is merged into the bucketed clean table, counts, marts and day counts, so late
@@ -12,12 +13,17 @@ rather than being dropped by a watermark.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import RAW_COLUMNS, TrialSpec
 from trialscope.operators import cleaning
-from trialscope.sources.tables import RAW_EVENTS_SCHEMA
+from trialscope.sources.storage import write_parquet
+from trialscope.sources.tables import CLEAN_EVENTS_SCHEMA, RAW_EVENTS_SCHEMA
 from trialscope.streaming.state import BucketedTrialState
 
 
@@ -34,18 +40,23 @@ def stream_clean_events(spark: SparkSession, source: str, out_dir: str, checkpoi
 
     Rerunning with the same checkpoint resumes where the previous run stopped.
     """
-    raw = _raw_stream(spark, source, max_files_per_trigger)
-    clean = cleaning.add_trial_context(cleaning.parse_times(raw.select(*RAW_COLUMNS)).dropDuplicates(list(RAW_COLUMNS)))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = cleaning.dedup_events(cleaning.parse_times(batch.select(*RAW_COLUMNS)))
+        if batch_id:
+            folders = [os.path.join(out_dir, f"batch={earlier}") for earlier in range(batch_id)]
+            known = batch.sparkSession.read.schema(CLEAN_EVENTS_SCHEMA).parquet(*folders).select(*[F.col(c).alias(f"_{c}") for c in RAW_COLUMNS])
+            new = new.join(known, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RAW_COLUMNS]), "left_anti")
+        write_parquet(cleaning.add_trial_context(new), os.path.join(out_dir, f"batch={batch_id}"))
+
     query = (
-        clean.writeStream.format("parquet")
-        .option("path", out_dir)
+        _raw_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_dir)
+    return spark.read.schema(CLEAN_EVENTS_SCHEMA).parquet(out_dir).select(*CLEAN_EVENTS_SCHEMA.names)
 
 
 def run_trial_stream(spark: SparkSession, source: str, spec: TrialSpec, out_dir: str, checkpoint_dir: str,
