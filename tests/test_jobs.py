@@ -101,6 +101,13 @@ def test_cleaning_job_writes_parquet_csv_and_audits(spark, out_dir):
     assert csv.count() == 2
 
 
+def test_clean_csv_is_compressed(spark, out_dir):
+    folder = write_folder(spark, [event("o1", "X", START), event("o2", "Y", START)])
+    jobs.clean_trial_events(spark, folder, out_dir)
+    parts = [name for name in os.listdir(os.path.join(out_dir, "csv")) if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+
+
 def test_clean_and_raw_csv_round_trips(spark, out_dir):
     import datetime as dt
 
