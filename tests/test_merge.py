@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from helpers import START, event, write_folder
@@ -68,3 +69,14 @@ def test_only_organisations_of_the_slice_are_recomputed(spark, out_dir, monkeypa
     assert rows(state.table("activation")) == rows(data.activation)
     stamps = {r[0]: str(r[1]) for r in state.table("activation").select("organization_id", "created_at").collect()}
     assert stamps == {"o1": later, "o2": AS_OF, "o3": later}
+
+
+def test_a_merge_adds_new_events_and_does_not_write_earlier_ones_again(spark, out_dir):
+    data = TrialData(spark, write_folder(spark, FIRST + SECOND))
+    state = BucketedTrialState(spark, data.spec, out_dir, buckets=1)
+    for batch_id, batch in enumerate((FIRST, SECOND, SECOND)):
+        state.apply(spark.createDataFrame(batch, RAW_EVENTS_SCHEMA), batch_id, AS_OF)
+    written = {v.split("-")[0]: spark.read.parquet(f"{out_dir}/clean/{v}").count() for v in os.listdir(f"{out_dir}/clean")}
+    assert written == {"0": 3, "1": 3, "2": 0}  # one row of SECOND repeats one of FIRST
+    assert state.table("clean").count() == 6
+    assert rows(state.table("goals")) == rows(data.goals)
