@@ -186,3 +186,21 @@ def test_clean_stream_compares_with_its_table_and_repeats_a_stopped_batch(spark,
     for name in ("1", ".1.crc"):
         os.remove(os.path.join(progress, "commits", name))
     assert _rows(stream_clean_events(spark, os.path.join(source, "*"), out, progress)) == expected
+
+
+def test_dashboard_cleans_the_export_once_for_both_rollups(spark, monkeypatch):
+    from helpers import START, event, write_folder
+    from trialscope.operators import rollups
+    from trialscope.plans import analyses
+
+    read = {}
+    for name in ("event_totals", "day_totals"):
+
+        def watched(clean, name=name, summed=getattr(rollups, name)):
+            read[name] = clean.inputFiles()
+            return summed(clean)
+
+        monkeypatch.setattr(rollups, name, watched)
+    analyses.dashboard_metrics(spark, write_folder(spark, [event("o1", "X", START), event("o2", "X", START)]))
+    assert set(read) == {"event_totals", "day_totals"}
+    assert not [f for files in read.values() for f in files if "trial_events.parquet" in f]

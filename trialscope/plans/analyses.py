@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.config import ACTIVITY
-from trialscope.operators import drivers, forest, metrics, rollups
+from trialscope.config import ACTIVITY, ORG, RAW_COLUMNS
+from trialscope.operators import cleaning, drivers, forest, metrics, rollups
 from trialscope.plans.base import TrialData
-from trialscope.sources.storage import cut_lineage, job_dir, write_parquet
+from trialscope.sources.storage import cut_lineage, job_dir, run_dir, write_parquet
 
 
 def _materialise(d: TrialData, out: str) -> TrialData:
@@ -85,6 +85,10 @@ def product_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product metrics in one table: ``section, report, dimension, metric, value``."""
     d = TrialData(spark, data_dir)
+    # Two rollups sum all events. These are cleaned once; an organisation's rows lie together, which keeps them small.
+    path = run_dir(spark, "dashboard_metrics")
+    write_parquet(d.clean.select(*RAW_COLUMNS).sortWithinPartitions(ORG), path)
+    d = d.using(clean=cleaning.add_trial_context(spark.read.parquet(path)))
     d = d.using(totals=d.totals, days=d.days, orgs=cut_lineage(d.orgs), counts=cut_lineage(d.counts), rollup=cut_lineage(d.rollup))
     d = d.using(**{name: getattr(d, name) for name in ("totals", "days", "orgs", "counts", "rollup")}, goals=cut_lineage(d.goals))
     activation = cut_lineage(d.activation)
