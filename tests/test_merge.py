@@ -80,3 +80,10 @@ def test_a_merge_adds_new_events_and_does_not_write_earlier_ones_again(spark, ou
     assert written == {"0": 3, "1": 3, "2": 0}  # one row of SECOND repeats one of FIRST
     assert state.table("clean").count() == 6
     assert rows(state.table("goals")) == rows(data.goals)
+
+
+def test_arriving_rows_are_dealt_to_tasks_before_they_are_compared(spark):
+    new = BucketedTrialState._new_events(spark.createDataFrame(FIRST, RAW_EVENTS_SCHEMA), None)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    # The plan reads from the last step up: no aggregate may run where the file is read.
+    assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange")
