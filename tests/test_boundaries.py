@@ -248,3 +248,8 @@ def test_activities_without_an_organisation_keep_their_rows(spark):
     cohort = as_dicts(reports.module_adoption_by_cohort(spark, folder), "module")
     assert cohort["Time&Attendance"]["n_using"] == 0 and cohort["Time&Attendance"]["n_orgs"] == 2
     assert as_dicts(reports.point_biserial_drivers(spark, folder), "activity_name")["PunchClock.PunchedIn"]["correlation"] is None
+
+
+def test_a_valid_time_text_is_looked_at_without_being_trimmed(spark):
+    # Trimming is slow, and every row has four time texts.
+    assert str(parse_time_text(F.col("t"))).count("trim(") <= 2
