@@ -87,3 +87,11 @@ def test_arriving_rows_are_dealt_to_tasks_before_they_are_compared(spark):
     plan = new._jdf.queryExecution().executedPlan().toString()
     # The plan reads from the last step up: no aggregate may run where the file is read.
     assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_only_earlier_events_of_the_same_dates_are_compared(spark):
+    batch = spark.createDataFrame([SECOND[0], FIRST[1], ("o4", "X", "N/A", None, None, None, None)], RAW_EVENTS_SCHEMA)
+    known = BucketedTrialState._new_events(spark.createDataFrame([*FIRST, ("o4", "X", None, None, None, None, None)], RAW_EVENTS_SCHEMA), None)
+    new = BucketedTrialState._new_events(batch, known)
+    assert [r[0] for r in new.collect()] == ["o1"]
+    assert "LeftSemi" in new._jdf.queryExecution().optimizedPlan().toString()

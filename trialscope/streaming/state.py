@@ -150,11 +150,15 @@ class BucketedTrialState:
     def _new_events(batch: DataFrame, known: DataFrame | None) -> DataFrame:
         """Clean events of the batch that are not among the ``known`` ones, each once.
 
-        Rows are dealt to tasks before they are compared: hardly any repeat, and a small file can hold
-        more rows than one task has memory for.
+        Repeats have the same time, so only known events of dates in the batch are compared with it.
+        Rows are dealt to tasks before they are compared: hardly any
+        repeat, and a small file can hold more rows than one task has memory for.
         """
         rows = cleaning.parse_times(batch).withColumn("_known", F.lit(False))
         if known is not None:
+            # one row for each date of the calendar at most
+            dates = cleaning.parse_times(batch.select("event_ts")).select(F.to_date("event_ts").alias("_date")).distinct()
+            known = known.join(F.broadcast(dates), F.to_date("event_ts").eqNullSafe(F.col("_date")), "left_semi")
             rows = rows.unionByName(known.select(*RAW_COLUMNS, F.lit(True).alias("_known")))
         distinct = rows.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.max("_known").alias("_known"))
         return cleaning.add_trial_context(distinct.where(~F.col("_known")).drop("_known"))
