@@ -11,6 +11,7 @@ from helpers import START, event, write_folder
 from trialscope.operators import rollups
 from trialscope.plans.base import TrialData
 from trialscope.sources.tables import RAW_EVENTS_SCHEMA
+from trialscope.streaming import state as merging
 from trialscope.streaming.state import BucketedTrialState
 
 AS_OF = "2025-01-01 00:00:00"
@@ -89,6 +90,15 @@ def test_arriving_rows_are_dealt_to_tasks_before_they_are_compared(spark):
     assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_more_rows_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_TASK", 1)
+    size = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    batch = spark.createDataFrame([event(f"o{i}", "X", START) for i in range(size)], RAW_EVENTS_SCHEMA)
+    new = BucketedTrialState._new_events(batch, None)
+    assert new.rdd.getNumPartitions() == size + 1
+    assert new.count() == size
+
+
 def test_only_earlier_events_of_the_same_dates_are_compared(spark):
     batch = spark.createDataFrame([SECOND[0], FIRST[1], ("o4", "X", "N/A", None, None, None, None)], RAW_EVENTS_SCHEMA)
     known = BucketedTrialState._new_events(spark.createDataFrame([*FIRST, ("o4", "X", None, None, None, None, None)], RAW_EVENTS_SCHEMA), None)

@@ -34,6 +34,8 @@ from trialscope.operators import cleaning, marts, rollups
 from trialscope.operators.checks import KeyViolation
 from trialscope.sources.storage import cut_lineage
 
+# Rows that one task compares with one another, about 300 MB of memory.
+ROWS_PER_TASK = 1 << 20
 VERSIONS_SCHEMA = "turn long, bucket int, version string"
 
 
@@ -151,16 +153,21 @@ class BucketedTrialState:
         """Clean events of the batch that are not among the ``known`` ones, each once.
 
         Repeats have the same time, so only known events of dates in the batch are compared with it.
-        Rows are dealt to tasks before they are compared: hardly any
+        Rows are dealt to tasks before they are compared, to more tasks the more rows there are: hardly any
         repeat, and a small file can hold more rows than one task has memory for.
         """
         rows = cleaning.parse_times(batch).withColumn("_known", F.lit(False))
+        size = batch.count()
         if known is not None:
             # one row for each date of the calendar at most
             dates = cleaning.parse_times(batch.select("event_ts")).select(F.to_date("event_ts").alias("_date")).distinct()
             known = known.join(F.broadcast(dates), F.to_date("event_ts").eqNullSafe(F.col("_date")), "left_semi")
+            size += known.count()
             rows = rows.unionByName(known.select(*RAW_COLUMNS, F.lit(True).alias("_known")))
-        distinct = rows.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.max("_known").alias("_known"))
+        tasks = 1 + size // ROWS_PER_TASK
+        # Spark chooses the number of tasks for what its usual number can hold.
+        many = [tasks] if tasks > int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+        distinct = rows.repartition(*many, *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.max("_known").alias("_known"))
         return cleaning.add_trial_context(distinct.where(~F.col("_known")).drop("_known"))
 
     def _added(self, table: str, sums: DataFrame, held: dict[int, list[Row]]) -> DataFrame:
