@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import START, event, write_folder
 from trialscope.operators.checks import KeyViolation
-from trialscope.plans import jobs
+from trialscope.plans import analyses, jobs
 from trialscope.plans.base import TrialData
 
 
@@ -204,3 +204,22 @@ def test_dashboard_cleans_the_export_once_for_both_rollups(spark, monkeypatch):
     analyses.dashboard_metrics(spark, write_folder(spark, [event("o1", "X", START), event("o2", "X", START)]))
     assert set(read) == {"event_totals", "day_totals"}
     assert not [f for files in read.values() for f in files if "trial_events.parquet" in f]
+
+
+def test_cleaning_stores_the_events_once_in_each_format(spark, out_dir):
+    folder = write_folder(spark, [event("o1", "X", START), event("o1", "X", START), event(None, "X", START)])
+    result = jobs.run_cleaning(spark, TrialData(spark, folder).raw, out_dir)
+    assert sorted(os.listdir(out_dir)) == ["audits", "csv", "parquet"]
+    assert tuple(result.audits["duplicate_audit"].first()) == (3, 1, 100 / 3)
+    nulls = {r["column_name"]: r["n_null"] for r in result.audits["null_audit"].collect()}
+    assert (nulls["organization_id"], nulls["activity_name"], nulls["converted_at"]) == (1, 0, 3)
+
+
+def test_a_report_stores_the_events_of_an_organisation_together(spark, out_dir):
+    folder = write_folder(spark, [event(f"o{i % 40:02}", f"X{i}", START) for i in range(400)])
+    analyses._materialise(TrialData(spark, folder), out_dir)
+    stored = spark.read.parquet(os.path.join(out_dir, "layers", "clean")).select("organization_id", "_metadata.file_path", "_metadata.row_index")
+    files = {}
+    for org, name, _ in sorted(map(tuple, stored.collect()), key=lambda r: (r[1], r[2])):
+        files.setdefault(name, []).append(org)
+    assert all(orgs == sorted(orgs) for orgs in files.values())

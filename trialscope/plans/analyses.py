@@ -26,8 +26,9 @@ def _materialise(d: TrialData, out: str) -> TrialData:
     layers: dict[str, DataFrame] = {}
     for name in ("clean", "rollup", "facts", "orgs", "counts", "goals", "activation"):
         path = os.path.join(out, "layers", name)
-        build = d.using(**layers)
-        write_parquet(getattr(build, name), path)
+        rows = getattr(d.using(**layers), name)
+        # Facts repeat on every event of an organisation: rows that lie together take far less room.
+        write_parquet(rows.sortWithinPartitions(ORG) if name == "clean" else rows, path)
         layers[name] = d.spark.read.parquet(path)
         if name == "clean":
             layers["totals"] = d.using(**layers).totals
